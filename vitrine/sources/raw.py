@@ -36,10 +36,11 @@ def count_null_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> D
 
 
 def read_raw_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw extract as stored, columns in the raw schema's order and types."""
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(raw_path(source_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one raw extract as stored, columns in the raw schema's order and types.
+
+    The declared schema spares the planner from reading file footers to infer one.
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
