@@ -78,3 +78,17 @@ class Warehouse:
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
+
+
+def latest_committed_children(spark: SparkSession, parent: str) -> list[str]:
+    """For every table folder directly under ``parent``, its newest committed version."""
+    fs, p = _fs_and_path(spark, parent)
+    if not fs.exists(p):
+        return []
+    latest = []
+    for status in fs.listStatus(p):
+        if status.isDirectory():
+            versions = committed_versions(spark, status.getPath().toString())
+            if versions:
+                latest.append(versions[-1])
+    return sorted(latest)
