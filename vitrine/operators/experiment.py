@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import money_mean, normal_two_sided_p
+from vitrine.operators.marts import FACT_CTES_SQL
 
 CONTROL = "credit_card"
 TREATMENT = "boleto"
@@ -150,3 +151,17 @@ def experiment_report(summary: DataFrame, alpha: float = 0.05, months: int = 23)
         "lift",
         "annual_impact",
     ).orderBy("arm")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw extracts.
+# ---------------------------------------------------------------------------
+
+PAYMENT_ARM_RATES_SQL = FACT_CTES_SQL + """
+SELECT CASE payment_type WHEN 'credit_card' THEN 'control' ELSE 'treatment' END AS arm, payment_type,
+  CAST(COUNT(*) AS BIGINT) AS n,
+  CAST(COUNT(*) FILTER (WHERE order_status = 'delivered') AS BIGINT) AS successes,
+  COUNT(*) FILTER (WHERE order_status = 'delivered') * 1.0 / COUNT(*) AS rate
+FROM fact WHERE order_purchased_at IS NOT NULL AND payment_type IN ('credit_card', 'boleto')
+GROUP BY payment_type ORDER BY arm
+"""

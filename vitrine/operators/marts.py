@@ -23,6 +23,7 @@ from vitrine.functions import (
     round_half_away,
     spend_tier,
 )
+from vitrine.operators.staging import STAGING_CTES_SQL
 
 FACT_COLUMNS = (
     "order_id",
@@ -198,3 +199,76 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
             F.try_divide(F.col("late_deliveries").cast("double"), F.col("total_orders")) * 100.0, 2
         ).alias("late_delivery_rate_pct"),
     ).orderBy("order_month")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw extracts registered as views, built on the
+# staging CTEs. Money is summed as an exact decimal, as the Spark operators do.
+# ---------------------------------------------------------------------------
+
+FACT_SELECT_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, o.customer_id,
+  o.order_purchased_at, o.order_approved_at, o.delivered_to_customer_at, o.estimated_delivery_at,
+  o.order_status, o.actual_delivery_days, o.estimated_delivery_days, o.is_late_delivery,
+  i.item_price, i.freight_value, i.total_item_value,
+  p.payment_value, p.payment_type, p.payment_installments,
+  pr.category_english AS product_category, pr.weight_g, pr.volume_cm3,
+  r.review_score, r.sentiment,
+  s.city AS seller_city, s.state AS seller_state, c.city AS customer_city, c.state AS customer_state,
+  CAST(date_trunc('month', o.order_purchased_at) AS DATE) AS order_month,
+  CAST(date_trunc('quarter', o.order_purchased_at) AS DATE) AS order_quarter,
+  CAST(year(o.order_purchased_at) AS INTEGER) AS order_year
+FROM stg_order_items i
+LEFT JOIN stg_orders o ON i.order_id = o.order_id
+LEFT JOIN stg_order_payments p ON i.order_id = p.order_id AND p.payment_sequential = 1
+LEFT JOIN stg_order_reviews r ON i.order_id = r.order_id
+LEFT JOIN stg_products pr ON i.product_id = pr.product_id
+LEFT JOIN stg_sellers s ON i.seller_id = s.seller_id
+LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+"""
+
+# Staging CTEs plus the fact as ``fact``; append a SELECT over ``fact``.
+FACT_CTES_SQL = f"WITH {STAGING_CTES_SQL},\nfact AS ({FACT_SELECT_SQL})\n"
+
+FACT_ORDER_ITEMS_SQL = FACT_CTES_SQL + "SELECT * FROM fact"
+
+DIM_CUSTOMERS_SQL = f"""
+WITH {STAGING_CTES_SQL},
+joined AS (
+  SELECT c.customer_unique_id, c.city, c.state, o.order_id, o.order_purchased_at, p.payment_value
+  FROM stg_customers c
+  LEFT JOIN stg_orders o ON c.customer_id = o.customer_id
+  LEFT JOIN stg_order_payments p ON o.order_id = p.order_id AND p.payment_sequential = 1
+),
+agg AS (
+  SELECT customer_unique_id, city, state,
+    CAST(COUNT(DISTINCT order_id) AS BIGINT) AS total_orders,
+    CAST(SUM(CAST(payment_value AS DECIMAL(28,6))) AS DOUBLE) AS total_spent,
+    CAST(SUM(CAST(payment_value AS DECIMAL(28,6))) AS DOUBLE) / COUNT(payment_value) AS avg_order_value,
+    MIN(order_purchased_at) AS first_order_at, MAX(order_purchased_at) AS last_order_at
+  FROM joined GROUP BY ALL
+)
+SELECT *,
+  date_diff('day', CAST(first_order_at AS DATE), CAST(last_order_at AS DATE)) AS customer_lifespan_days,
+  CASE WHEN total_orders >= 3 THEN 'high_value' WHEN total_orders = 2 THEN 'returning' ELSE 'one_time' END AS customer_segment,
+  CASE WHEN total_spent >= 500 THEN 'whale' WHEN total_spent >= 200 THEN 'mid_tier' ELSE 'low_tier' END AS spend_tier
+FROM agg
+"""
+
+MONTHLY_KPIS_SQL = FACT_CTES_SQL + """
+SELECT order_month,
+  CAST(COUNT(DISTINCT order_id) AS BIGINT) AS total_orders,
+  CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+  CAST(SUM(CAST(item_price AS DECIMAL(28,6))) AS DOUBLE) AS gross_merchandise_value,
+  CAST(SUM(CAST(item_price AS DECIMAL(28,6))) AS DOUBLE) / COUNT(item_price) AS avg_order_value,
+  CAST(SUM(CAST(freight_value AS DECIMAL(28,6))) AS DOUBLE) AS total_freight_revenue,
+  CAST(round(CAST(AVG(review_score) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_review_score,
+  CAST(COUNT(*) FILTER (WHERE is_late_delivery) AS BIGINT) AS late_deliveries,
+  CAST(COUNT(DISTINCT order_id) AS BIGINT) AS total_delivered,
+  CAST(round(CAST(COUNT(*) FILTER (WHERE is_late_delivery) * 100.0 / COUNT(DISTINCT order_id) AS DECIMAL(38,10)), 2) AS DOUBLE)
+    AS late_delivery_rate_pct
+FROM fact
+WHERE order_status = 'delivered' AND order_month IS NOT NULL
+GROUP BY order_month
+ORDER BY order_month
+"""

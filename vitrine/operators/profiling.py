@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from vitrine.functions import money_mean, money_sum, round_half_even
+from vitrine.operators.marts import FACT_CTES_SQL
 
 DESCRIBED_MEASURES = ("item_price", "freight_value", "review_score", "actual_delivery_days")
 
@@ -212,3 +213,66 @@ def order_funnel(orders: DataFrame) -> DataFrame:
         F.try_divide(F.col("orders") * 100.0, F.col("base")).alias("pct_of_purchased"),
         F.try_divide(F.col("orders") * 100.0, F.col("prev")).alias("pct_of_previous_stage"),
     ).orderBy("step")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw extracts; ``dated`` holds fact rows with a
+# purchase time.
+# ---------------------------------------------------------------------------
+
+_DATED = FACT_CTES_SQL.rstrip() + ",\ndated AS (SELECT * FROM fact WHERE order_purchased_at IS NOT NULL)\n"
+
+FACT_TABLE_SHAPE_SQL = _DATED + "SELECT CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(31 AS BIGINT) AS n_columns FROM dated"
+
+ORDER_STATUS_COUNTS_SQL = _DATED + """
+SELECT order_status AS value, CAST(COUNT(*) AS BIGINT) AS n FROM dated
+WHERE order_status IS NOT NULL GROUP BY 1 ORDER BY n DESC, value
+"""
+
+PAYMENT_TYPE_COUNTS_SQL = _DATED + """
+SELECT payment_type AS value, CAST(COUNT(*) AS BIGINT) AS n FROM dated
+WHERE payment_type IS NOT NULL GROUP BY 1 ORDER BY n DESC, value
+"""
+
+SENTIMENT_COUNTS_SQL = _DATED + """
+SELECT sentiment AS value, CAST(COUNT(*) AS BIGINT) AS n FROM dated
+WHERE sentiment IS NOT NULL GROUP BY 1 ORDER BY n DESC, value
+"""
+
+CATEGORY_REVENUE_SQL = _DATED + """
+SELECT product_category, COALESCE(CAST(SUM(CAST(item_price AS DECIMAL(28,6))) AS DOUBLE), 0.0) AS revenue
+FROM dated WHERE product_category IS NOT NULL GROUP BY 1 ORDER BY revenue DESC, product_category
+"""
+
+TOP_REVENUE_CATEGORIES_SQL = _DATED + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_category) AS INTEGER) AS rank,
+  product_category, round_even(revenue * 100, 0) / 100 AS revenue
+FROM (
+  SELECT product_category, COALESCE(CAST(SUM(CAST(item_price AS DECIMAL(28,6))) AS DOUBLE), 0.0) AS revenue
+  FROM dated WHERE product_category IS NOT NULL GROUP BY 1
+) ORDER BY rank LIMIT 10
+"""
+
+LATE_DELIVERY_RATE_SQL = _DATED + """
+SELECT COUNT(*) FILTER (WHERE is_late_delivery) * 100.0 / NULLIF(COUNT(is_late_delivery), 0) AS late_rate_pct FROM dated
+"""
+
+REVIEW_SCORE_BY_LATENESS_SQL = _DATED + """
+SELECT is_late_delivery, round_even(AVG(review_score) * 100, 0) / 100 AS avg_review_score
+FROM dated WHERE is_late_delivery IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_REVENUE_SQL = _DATED + """
+SELECT order_month, round_even(COALESCE(CAST(SUM(CAST(item_price AS DECIMAL(28,6))) AS DOUBLE), 0.0) * 100, 0) / 100 AS revenue
+FROM dated GROUP BY 1 ORDER BY 1
+"""
+
+SLOWEST_CATEGORIES_SQL = _DATED + """
+SELECT CAST(row_number() OVER (ORDER BY avg_delivery_days DESC, product_category) AS INTEGER) AS rank,
+  product_category, avg_delivery_days, n_rows
+FROM (
+  SELECT product_category, AVG(actual_delivery_days) AS avg_delivery_days,
+    CAST(COUNT(actual_delivery_days) AS BIGINT) AS n_rows
+  FROM dated WHERE order_status = 'delivered' AND product_category IS NOT NULL GROUP BY 1
+) WHERE n_rows > 0 ORDER BY rank LIMIT 3
+"""

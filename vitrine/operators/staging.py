@@ -182,7 +182,7 @@ def _title(c: str) -> str:
     """DuckDB: lower-case, then upper-case each character after whitespace or punctuation other than an apostrophe."""
     t = f"lower({_tok(c)})"
     return (
-        f"array_to_string(list_transform(range(1, length({t}) + 1), i -> CASE WHEN i = 1 OR "
+        f"array_to_string(list_transform(range(1, length({t}) + 1), lambda i: CASE WHEN i = 1 OR "
         f"(regexp_matches(substr({t}, i - 1, 1), '[[:space:][:punct:]]') AND substr({t}, i - 1, 1) <> '''') "
         f"THEN upper(substr({t}, i, 1)) ELSE substr({t}, i, 1) END), '')"
     )
