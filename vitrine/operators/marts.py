@@ -100,13 +100,17 @@ def fact_order_items(
     customer_cols = customers.select(
         "customer_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")
     )
+    # Lookups ride on the narrow side they key on before the order_id block: products and
+    # sellers on item rows, customers on order rows (via the order's customer_id). The wide
+    # joined rows are then never shuffled again, and the four order_id inputs share one
+    # hash partitioning. Left joins keep every item and multiply rows on repeated matches,
+    # so the result equals joining all six tables onto the items in turn.
+    item_side = items.join(product_cols, "product_id", "left").join(seller_cols, "seller_id", "left")
+    order_side = order_cols.join(customer_cols, "customer_id", "left")
     joined = (
-        items.join(order_cols, "order_id", "left")
+        item_side.join(order_side, "order_id", "left")
         .join(first_payments(payments), "order_id", "left")
         .join(review_cols, "order_id", "left")
-        .join(product_cols, "product_id", "left")
-        .join(seller_cols, "seller_id", "left")
-        .join(customer_cols, "customer_id", "left")
     )
     purchased = F.col("order_purchased_at")
     return joined.select(
