@@ -128,3 +128,14 @@ def test_stratified_split_exact_and_partition_independent(spark):
         assert n_test == math.floor(0.2 * m + 0.5)
     c = {r["customer_id"]: r["is_test"] for r in ch.stratified_split(df, seed=7).collect()}
     assert c != a
+
+
+def test_capped_extract_equals_full_sort(spark):
+    rng = random.Random(3)
+    keys = [None, "", "a", "ab", "abc", "b", "ba", "é", "z"] + [f"{rng.randrange(16**4):04x}" for _ in range(300)]
+    rows = [(k, rng.randint(1, 3), rng.random()) for k in keys for _ in range(rng.randint(1, 3))]
+    df = spark.createDataFrame(rows, "order_id string, order_item_id int, v double").repartition(6)
+    expected = sorted(rows, key=lambda r: (r[0] is not None, (r[0] or "").encode(), r[1], r[2]))
+    for n in (1, 5, 50, 333, len(rows), len(rows) + 10):
+        got = [tuple(r) for r in pr.capped_extract(df, n, max_boundary_rows=7).collect()]
+        assert got == expected[:n]

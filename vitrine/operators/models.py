@@ -79,7 +79,7 @@ def fit_forest(
     num_trees: int = 100,
     max_depth: int = 10,
     seed: int = 42,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> RandomForestClassificationModel:
     """Gini forest with bootstrap samples and a square-root share of features per split."""
     rf = RandomForestClassifier(
@@ -93,6 +93,8 @@ def fit_forest(
         subsamplingRate=1.0,
         seed=seed,
     )
+    if partitions is None:
+        partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = deterministic_layout(train.withColumn(label, F.col(label).cast("double")), key, partitions)
     return rf.fit(assemble(laid_out, columns))
 

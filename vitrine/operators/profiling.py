@@ -145,14 +145,65 @@ def slowest_categories(fact: DataFrame, k: int = 3) -> DataFrame:
     return top_k(per_category, "avg_delivery_days", "product_category", k)
 
 
-def capped_extract(fact: DataFrame, n: int = 50_000, key: Sequence[str] = ("order_id", "order_item_id")) -> DataFrame:
+def _boundary_prefix(df: DataFrame, key: str, n: int, max_rows: int, max_rounds: int = 12) -> str | None:
+    """The shortest key prefix (refined up to ``max_rows`` rows) that holds the n-th smallest
+    non-NULL key, or None when there are fewer than n such keys.
+
+    Every key that sorts before the prefix without starting with it is among the first n
+    rows. Each round counts rows per next character of the key inside the current prefix
+    (one small aggregation); strings compare as UTF-8 bytes, as in Spark.
+    """
+    prefix, taken = "", 0
+    for _ in range(max_rounds):
+        length = len(prefix) + 1
+        scope = df.where(F.col(key).startswith(prefix)) if prefix else df.where(F.col(key).isNotNull())
+        counts = (
+            scope.groupBy(F.substring(F.col(key), 1, length).alias("p"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        counts.sort(key=lambda r: r["p"].encode("utf-8"))
+        boundary = None
+        for row in counts:
+            if taken + row["n"] >= n:
+                boundary = row
+                break
+            taken += row["n"]
+        if boundary is None:
+            return None
+        prefix = boundary["p"]
+        if boundary["n"] <= max_rows or len(prefix) < length:
+            break
+    return prefix
+
+
+def capped_extract(
+    fact: DataFrame,
+    n: int = 50_000,
+    key: Sequence[str] = ("order_id", "order_item_id"),
+    max_boundary_rows: int = 1_000_000,
+) -> DataFrame:
     """The first n rows under a total order (key columns, then every other column, NULLs first).
 
-    The cap is the feature: a repeatable sample-sized extract for exploration and export.
+    The cap is the feature: a repeatable extract for exploration and export. Rather than
+    letting every partition send its own n rows to one final task, a few small
+    aggregations find the range of the first key that holds the n-th row, so the final
+    top-n only sees about n rows plus one bounded boundary range.
     """
     rest = [c for c in fact.columns if c not in key]
     order = [F.col(c).asc_nulls_first() for c in (*key, *rest)]
-    return fact.orderBy(*order).limit(n)
+    first = F.col(key[0])
+    nulls = fact.where(first.isNull()).count()
+    if nulls >= n:
+        candidates = fact.where(first.isNull())
+    else:
+        prefix = _boundary_prefix(fact, key[0], n - nulls, max_boundary_rows)
+        if prefix is None:
+            candidates = fact
+        else:
+            keep = first.isNull() | (first < F.lit(prefix)) | first.startswith(prefix)
+            candidates = fact.where(keep)
+    return candidates.orderBy(*order).limit(n)
 
 
 def average_order_value(items: DataFrame, orders: DataFrame) -> DataFrame:

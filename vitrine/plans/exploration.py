@@ -66,8 +66,11 @@ def slowest_delivery_categories(spark: SparkSession, source_dir: str) -> DataFra
     return pr.slowest_categories(dated_fact(spark, source_dir))
 
 
-def fact_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pr.capped_extract(fact_table(spark, source_dir))
+def fact_extract(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the fact once (the extract scans it a few times), then take the capped extract."""
+    wh = warehouse or default_warehouse(spark)
+    fact = wh.write_table(fact_table(spark, source_dir), "analytics", "fact_order_items")
+    return pr.capped_extract(fact)
 
 
 def headline_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
