@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cohorts as co
+from vitrine.operators import delivery as dl
 from vitrine.operators import profiling as pr
 from vitrine.operators.approx import approx_quartiles, approx_unique_per_month
 from vitrine.operators.marts import delivered_rows, fact_from_staging
@@ -82,6 +83,16 @@ def funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return pr.order_funnel(staging_tables(spark, source_dir)["stg_orders"])
 
 
+def seller_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg = staging_tables(spark, source_dir)
+    return dl.seller_delivery_performance(stg["stg_order_items"], stg["stg_orders"], stg["stg_sellers"])
+
+
+def category_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg = staging_tables(spark, source_dir)
+    return dl.category_delivery_gap(stg["stg_order_items"], stg["stg_orders"], stg["stg_products"])
+
+
 def approx_persons_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     stg = staging_tables(spark, source_dir)
     rows = delivered_rows(fact_from_staging(stg)).where(F.col("order_month").isNotNull())
