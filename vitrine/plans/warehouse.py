@@ -8,14 +8,14 @@ again, and readers always see the tables of one complete run of each step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrine.operators.marts import dim_from_staging, fact_from_staging, monthly_kpis
 from vitrine.operators.staging import STAGING_TABLES, build_staging
 from vitrine.session import default_warehouse
 from vitrine.sources.csv import csv_writer_options, with_upper_header
-from vitrine.sources.raw import count_null_tokens, normalize_nulls, read_raw_extract
+from vitrine.sources.raw import normalize_nulls, null_token_metrics, read_raw_extract
 from vitrine.sources.schemas import MODEL_TABLES, RAW_TABLES
 from vitrine.sources.store import Warehouse
 
@@ -32,13 +32,19 @@ def write_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> Data
 
     Typed Parquet input has no malformed rows, so nothing is rejected here; the CSV
     loader (``vitrine.sources.csv``) is the path that rejects lines.
+
+    Row and token counts are observed metrics of the write job itself, so each
+    extract is scanned once. The write has no shuffle, so every count comes from
+    the result stage, where Spark applies each task's metrics exactly once even
+    when tasks are retried.
     """
     report = []
     for name in RAW_TABLES:
         extract = read_raw_extract(spark, source_dir, name)
-        stored = wh.write_table(normalize_nulls(extract), "raw", name)
-        tokens = count_null_tokens(extract).first()
-        report.append((name, stored.count(), int(tokens["null_tokens"]), 0))
+        seen = Observation(f"raw_{name}")
+        wh.write(normalize_nulls(extract.observe(seen, *null_token_metrics(extract))), "raw", name)
+        metrics = seen.get
+        report.append((name, int(metrics["rows"]), int(metrics["null_tokens"]), 0))
     return _counts_frame(
         spark,
         report,

@@ -28,11 +28,16 @@ def normalize_nulls(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Dat
     )
 
 
-def count_null_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """One row: rows and text cells holding a null token, in a single pass."""
+def null_token_metrics(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> list:
+    """Aggregates ``rows`` and ``null_tokens`` (text cells holding a null token) over ``df``."""
     token_cells = [F.count_if(F.col(c).isin(*tokens)) for c in text_columns(df)]
     total = sum(token_cells[1:], token_cells[0]) if token_cells else F.lit(0)
-    return df.agg(F.count(F.lit(1)).alias("rows"), total.cast("long").alias("null_tokens"))
+    return [F.count(F.lit(1)).alias("rows"), total.cast("long").alias("null_tokens")]
+
+
+def count_null_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """One row: rows and text cells holding a null token, in a single pass."""
+    return df.agg(*null_token_metrics(df, tokens))
 
 
 def read_raw_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
