@@ -56,3 +56,30 @@ def test_forest_finds_the_informative_feature(spark):
     assert ev.roc_auc(scored, "probability", "is_churned").first()["auc"] > 0.85
     again = mo.fit_forest(train.repartition(5), ["s", "u", "v"], num_trees=20, max_depth=4, partitions=3)
     assert np.allclose(again.featureImportances.toArray(), model.featureImportances.toArray())
+
+
+def test_stored_model_scores_after_observed_metrics(spark, tmp_path):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from vitrine.sources.store import Warehouse
+
+    x, y = logistic_rows(n=120)
+    columns = ["a", "b", "c"]
+    rows = [(f"k{i}", *map(float, x[i]), int(y[i])) for i in range(len(y))]
+    df = spark.createDataFrame(rows, "customer_id string, a double, b double, c double, is_churned int")
+    # Observed metrics make the session part of any fitted model's training summary.
+    seen = Observation("rows")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(str(tmp_path / "observed"))
+    assert seen.get["n"] == 120
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    fitted = mo.fit_logistic(df, columns)
+    stored = wh.save_model(fitted, "models", "logistic")
+    assert np.allclose(stored.coefficients.toArray(), fitted.coefficients.toArray())
+    scored = mo.score(stored, df, "logistic", columns).collect()
+    design = np.hstack([np.ones((len(x), 1)), x])
+    expected = 1.0 / (1.0 + np.exp(-design @ np.concatenate([[fitted.intercept], fitted.coefficients.toArray()])))
+    got = {r["customer_id"]: r["probability"] for r in scored}
+    assert np.allclose([got[f"k{i}"] for i in range(len(y))], expected, atol=1e-9)
+    forest = wh.save_model(mo.fit_forest(df, columns, num_trees=5, max_depth=3, partitions=2), "models", "forest")
+    assert mo.score(forest, df, "forest", columns).count() == 120

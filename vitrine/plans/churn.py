@@ -91,12 +91,13 @@ class ChurnRun:
 
     def logistic(self) -> md.LogisticRegressionModel:
         if self._logistic is None:
-            self._logistic = md.fit_logistic(self.scaled.where(~F.col("is_test")))
+            fitted = md.fit_logistic(self.scaled.where(~F.col("is_test")))
+            self._logistic = self.warehouse.save_model(fitted, "models", "churn_logistic")
         return self._logistic
 
     def forest(self) -> md.RandomForestClassificationModel:
         if self._forest is None:
-            self._forest = md.fit_forest(self.train())
+            self._forest = self.warehouse.save_model(md.fit_forest(self.train()), "models", "churn_forest")
         return self._forest
 
     def scores(self) -> DataFrame:

@@ -65,6 +65,17 @@ class Warehouse:
         """Store a query result and return a DataFrame over the stored rows."""
         return self.spark.read.parquet(self.write(df, layer, name))
 
+    def save_model(self, model, layer: str, name: str):
+        """Save a fitted pyspark.ml model as a new version and return the reloaded copy.
+
+        The reloaded model keeps its parameters but no training summary; the summary
+        holds the session, which cannot be shipped to executors once the session has
+        observed metrics, so scoring always uses the stored copy.
+        """
+        target = f"{self.table_dir(layer, name)}/{new_version_name()}"
+        model.write().save(target)
+        return type(model).load(target)
+
     def current(self, layer: str, name: str) -> str | None:
         versions = committed_versions(self.spark, self.table_dir(layer, name))
         return versions[-1] if versions else None
