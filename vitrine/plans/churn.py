@@ -78,7 +78,7 @@ class ChurnRun:
     @classmethod
     def prepare(cls, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, seed: int = 42) -> "ChurnRun":
         wh = warehouse or default_warehouse(spark)
-        matrix = churn_model_inputs(spark, source_dir)
+        matrix = wh.write_table(churn_model_inputs(spark, source_dir), "models", "churn_matrix")
         split = ch.stratified_split(matrix, seed=seed).select("customer_id", "is_test")
         inputs = wh.write_table(matrix.join(split, "customer_id", "inner"), "models", "churn_inputs")
         return cls(spark, inputs, ch.standard_scale(inputs), wh)
