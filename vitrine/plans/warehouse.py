@@ -8,6 +8,9 @@ again, and readers always see the tables of one complete run of each step.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -27,6 +30,20 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], names: list[tuple[str,
     return spark.createDataFrame(rows, schema)
 
 
+def run_together(steps: Sequence[Callable[[], object]], max_parallel: int = 8) -> list:
+    """Run independent steps, each submitting its own Spark jobs, from a thread pool.
+
+    The tables of one layer do not depend on each other, so their write jobs run
+    side by side and a small table's job fills slots that a large one leaves free.
+    Results keep the order of ``steps``; the first failure is raised.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def write_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
     """Store the nine extracts with null tokens as NULL; report loaded rows and tokens per table.
 
@@ -38,13 +55,15 @@ def write_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> Data
     the result stage, where Spark applies each task's metrics exactly once even
     when tasks are retried.
     """
-    report = []
-    for name in RAW_TABLES:
+
+    def load(name: str) -> tuple:
         extract = read_raw_extract(spark, source_dir, name)
         seen = Observation(f"raw_{name}")
         wh.write(normalize_nulls(extract.observe(seen, *null_token_metrics(extract))), "raw", name)
         metrics = seen.get
-        report.append((name, int(metrics["rows"]), int(metrics["null_tokens"]), 0))
+        return (name, int(metrics["rows"]), int(metrics["null_tokens"]), 0)
+
+    report = run_together([lambda name=name: load(name) for name in RAW_TABLES])
     return _counts_frame(
         spark,
         report,
@@ -59,7 +78,9 @@ def stored_raw(wh: Warehouse) -> dict[str, DataFrame]:
 def write_staging_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Build the seven staging tables from the stored raw layer and store them."""
     staged = build_staging(stored_raw(wh))
-    report = [(name, wh.write_table(staged[name], "staging", name).count()) for name in STAGING_TABLES]
+    report = run_together(
+        [lambda name=name: (name, wh.write_table(staged[name], "staging", name).count()) for name in STAGING_TABLES]
+    )
     return _counts_frame(spark, report, [("table_name", StringType()), ("rows", LongType())])
 
 
@@ -70,8 +91,12 @@ def stored_staging(wh: Warehouse) -> dict[str, DataFrame]:
 def write_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Store the fact, the customer dimension and the KPIs (which read the stored fact)."""
     stg = stored_staging(wh)
-    fact = wh.write_table(fact_from_staging(stg), "analytics", "fact_order_items")
-    dim = wh.write_table(dim_from_staging(stg), "analytics", "dim_customers")
+    fact, dim = run_together(
+        [
+            lambda: wh.write_table(fact_from_staging(stg), "analytics", "fact_order_items"),
+            lambda: wh.write_table(dim_from_staging(stg), "analytics", "dim_customers"),
+        ]
+    )
     kpis = wh.write_table(monthly_kpis(fact), "analytics", "monthly_kpis")
     report = [("fact_order_items", fact.count()), ("dim_customers", dim.count()), ("monthly_kpis", kpis.count())]
     return _counts_frame(spark, report, [("table_name", StringType()), ("rows", LongType())])
@@ -79,12 +104,14 @@ def write_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def write_exports(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Write each mart as a CSV folder with an upper-case header; report rows written."""
-    report = []
-    for name in MART_TABLES:
+
+    def export(name: str) -> tuple:
         mart = wh.read("analytics", name)
         folder = wh.write(with_upper_header(mart), "exports", name, fmt="csv", **csv_writer_options())
         written = spark.read.options(**csv_writer_options()).option("multiLine", "true").csv(folder)
-        report.append((name, written.count()))
+        return (name, written.count())
+
+    report = run_together([lambda name=name: export(name) for name in MART_TABLES])
     return _counts_frame(spark, report, [("table_name", StringType()), ("rows_written", LongType())])
 
 
