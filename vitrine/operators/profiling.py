@@ -54,9 +54,10 @@ def describe(df: DataFrame, columns: Sequence[str] = DESCRIBED_MEASURES, digits:
 
     All statistics of all columns come from a single aggregation. ``percentile`` is
     exact and keeps one counter per distinct value, which stays small for prices,
-    scores and day counts.
+    scores and day counts; the three quartiles of a column share one set of counters.
     """
     stats = []
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     for c in columns:
         x = F.col(c).cast("double")
         stats.append(
@@ -66,13 +67,18 @@ def describe(df: DataFrame, columns: Sequence[str] = DESCRIBED_MEASURES, digits:
                 money_mean(F.col(c)).alias("mean"),
                 F.stddev_samp(x).alias("std"),
                 F.min(x).alias("min"),
-                F.percentile(x, F.lit(0.25)).alias("q25"),
-                F.percentile(x, F.lit(0.5)).alias("median"),
-                F.percentile(x, F.lit(0.75)).alias("q75"),
+                F.percentile(x, quartiles).alias("q"),
                 F.max(x).alias("max"),
             )
         )
-    rows = df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    rows = (
+        df.agg(F.array(*stats).alias("s"))
+        .select(F.inline("s"))
+        .select(
+            "column_name", "count", "mean", "std", "min",
+            F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max",
+        )
+    )
     rounded = [
         round_half_even(F.col(c), digits).alias(c)
         for c in ("mean", "std", "min", "q25", "median", "q75", "max")
