@@ -81,7 +81,12 @@ def fit_forest(
     seed: int = 42,
     partitions: int | None = None,
 ) -> RandomForestClassificationModel:
-    """Gini forest with bootstrap samples and a square-root share of features per split."""
+    """Gini forest with bootstrap samples and a square-root share of features per split.
+
+    Each row's node ids are kept between levels (and checkpointed to the session's
+    checkpoint folder) instead of being recomputed by walking every tree, and each
+    pass over the rows gathers statistics for more nodes; neither changes the trees.
+    """
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=label,
@@ -92,6 +97,8 @@ def fit_forest(
         bootstrap=True,
         subsamplingRate=1.0,
         seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     if partitions is None:
         partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
