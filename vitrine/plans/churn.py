@@ -17,7 +17,7 @@ from vitrine.operators import churn as ch
 from vitrine.operators import evaluation as ev
 from vitrine.operators import models as md
 from vitrine.operators.marts import fact_from_staging
-from vitrine.plans.common import staging_tables
+from vitrine.plans.common import run_together, staging_tables
 from vitrine.session import default_warehouse
 from vitrine.sources.store import Warehouse
 
@@ -101,6 +101,7 @@ class ChurnRun:
         return self._forest
 
     def scores(self) -> DataFrame:
+        run_together([self.logistic, self.forest])
         lr = md.score(self.logistic(), self.scaled.where(F.col("is_test")), "logistic_regression", md.SCALED_FEATURES)
         rf = md.score(self.forest(), self.test(), "random_forest", ch.FEATURES)
         return lr.unionByName(rf)

@@ -8,14 +8,12 @@ again, and readers always see the tables of one complete run of each step.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrine.operators.marts import dim_from_staging, fact_from_staging, monthly_kpis
 from vitrine.operators.staging import STAGING_TABLES, build_staging
+from vitrine.plans.common import run_together
 from vitrine.session import default_warehouse
 from vitrine.sources.csv import csv_writer_options, with_upper_header
 from vitrine.sources.raw import normalize_nulls, null_token_metrics, read_raw_extract
@@ -30,20 +28,6 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], names: list[tuple[str,
     return spark.createDataFrame(rows, schema)
 
 
-def run_together(steps: Sequence[Callable[[], object]], max_parallel: int = 8) -> list:
-    """Run independent steps, each submitting its own Spark jobs, from a thread pool.
-
-    The tables of one layer do not depend on each other, so their write jobs run
-    side by side and a small table's job fills slots that a large one leaves free.
-    Results keep the order of ``steps``; the first failure is raised.
-    """
-    if len(steps) <= 1:
-        return [step() for step in steps]
-    with ThreadPoolExecutor(max_workers=min(max_parallel, len(steps))) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 def write_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
     """Store the nine extracts with null tokens as NULL; report loaded rows and tokens per table.
 
