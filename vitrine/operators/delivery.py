@@ -1,4 +1,5 @@
-"""Delivery performance of delivered order items, per seller and per product category.
+"""Delivery performance of delivered order items, per seller and per product category,
+and of delivered orders per customer state.
 
 Both reports count each delivered order item once (the fact table repeats an item
 for every review of its order). Items meet their order's delivery columns on
@@ -97,6 +98,41 @@ def category_delivery_gap(items: DataFrame, orders: DataFrame, products: DataFra
     ).orderBy(F.asc_nulls_last("gap_days"), F.asc("product_category"))
 
 
+def state_delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, late orders, late share (%), and mean actual
+    and promised delivery days, to show where deliveries lag behind the estimate.
+
+    Each delivered order row counts once for every distinct state its customer id
+    carries; orders whose customer is unknown or has no state fall under a NULL
+    state, so the counts add up to every delivered order. Distinct (customer, state)
+    pairs are taken before the join, so repeated customer rows do not multiply
+    orders. The aggregation is partial per partition first, so a state holding a
+    large share of the orders is merged from partial rows.
+    """
+    delivered = orders.where(F.col("order_status") == "delivered").select(
+        "customer_id", "actual_delivery_days", "estimated_delivery_days", "is_late_delivery"
+    )
+    places = customers.select("customer_id", F.col("state").alias("customer_state")).distinct()
+    per_state = (
+        delivered.join(places, "customer_id", "left")
+        .groupBy("customer_state")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("delivered_orders"),
+            F.count_if(F.col("is_late_delivery")).cast("long").alias("late_orders"),
+            F.avg("actual_delivery_days").alias("avg_delivery_days"),
+            F.avg("estimated_delivery_days").alias("avg_promised_days"),
+        )
+    )
+    return per_state.select(
+        "customer_state",
+        "delivered_orders",
+        "late_orders",
+        (F.col("late_orders") * 100.0 / F.col("delivered_orders")).alias("late_rate_pct"),
+        "avg_delivery_days",
+        "avg_promised_days",
+    ).orderBy(F.desc("late_rate_pct"), F.desc("delivered_orders"), F.asc_nulls_last("customer_state"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw extracts registered as views.
 # ---------------------------------------------------------------------------
@@ -133,3 +169,17 @@ FROM (
   GROUP BY 1
 ) ORDER BY gap_days NULLS LAST, product_category
 """
+
+STATE_DELIVERY_PERFORMANCE_SQL = f"""WITH {STAGING_CTES_SQL}
+SELECT customer_state, delivered_orders, late_orders,
+  late_orders * 100.0 / delivered_orders AS late_rate_pct, avg_delivery_days, avg_promised_days
+FROM (
+  SELECT c.state AS customer_state, CAST(COUNT(*) AS BIGINT) AS delivered_orders,
+    CAST(COUNT(*) FILTER (WHERE o.is_late_delivery) AS BIGINT) AS late_orders,
+    AVG(o.actual_delivery_days) AS avg_delivery_days, AVG(o.estimated_delivery_days) AS avg_promised_days
+  FROM stg_orders o
+  LEFT JOIN (SELECT DISTINCT customer_id, state FROM stg_customers) c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered'
+  GROUP BY 1
+) ORDER BY late_rate_pct DESC, delivered_orders DESC, customer_state NULLS LAST
+"""

@@ -93,6 +93,11 @@ def category_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return dl.category_delivery_gap(stg["stg_order_items"], stg["stg_orders"], stg["stg_products"])
 
 
+def state_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg = staging_tables(spark, source_dir)
+    return dl.state_delivery_performance(stg["stg_orders"], stg["stg_customers"])
+
+
 def approx_persons_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     stg = staging_tables(spark, source_dir)
     rows = delivered_rows(fact_from_staging(stg)).where(F.col("order_month").isNotNull())
