@@ -60,6 +60,8 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """Language of the nearest centroid and the cosine to it; ``und`` and 0 without a letter."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         names, scores = [], [np.zeros(0)]
         for first, end in ta.chunks(texts, max_texts=512):
             cosines = np.clip(self.vectors(texts[first:end]) @ self.centroids.T, 0, 1)
@@ -117,12 +119,14 @@ def fit_languages(docs: DataFrame, n_features: int = 4096, n_clusters: int = 4,
     return LanguageModel(weights, [row["language"] for row in rows], centroids)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.1, text: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.35, full_length: int = 400,
+                       text: str = "text") -> DataFrame:
     """All rows and columns plus ``lang_pred``, ``lang_score`` and ``lang_rejected``.
 
-    Only the text decides. Texts that are null or have no letter get ``und`` and a score
-    of 0. A document is rejected when its best cosine is below ``least_score``. New
-    columns replace columns of the same name.
+    Only the text decides. Texts that are null or have no letter get ``und``, a score of 0
+    and are rejected. Others are rejected when their best cosine is below ``least_score``;
+    shorter texts have fewer n-grams in common with any centroid, so below ``full_length``
+    characters the bound falls with the length. New columns replace columns of the same name.
     """
     added = {"lang_pred": "string", "lang_score": "double"}
     rows = docs.drop(*added, "lang_rejected")
@@ -135,7 +139,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_score: float
             names, scores = shared.value.predict(batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], schema.names)
 
-    return rows.mapInArrow(predict, schema).withColumn("lang_rejected", F.col("lang_score") < least_score)
+    bound = least_score * F.least(F.lit(1.0), F.length(text) / full_length)
+    rejected = (F.col("lang_pred") == UNKNOWN) | (F.col("lang_score") < bound)
+    return rows.mapInArrow(predict, schema).withColumn("lang_rejected", F.coalesce(rejected, F.lit(True)))
 
 
 def fold(key: Column, n: int) -> Column:
