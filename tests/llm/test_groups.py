@@ -58,9 +58,9 @@ def changed(text, n, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("pivots", [1, near_duplicates.PIVOTS])
-def test_near_duplicates_equal_brute_force(spark, prose, monkeypatch, pivots):
-    monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
+@pytest.mark.parametrize("chunk", [5, near_duplicates.CHUNK_TEXTS])
+def test_near_duplicates_equal_brute_force(spark, prose, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", chunk)
     passage, texts = prose(60, 999), []
     for i in range(12):
         base = prose(150, i) + (" " + passage if i % 2 else "")

@@ -20,6 +20,20 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def paired_chunks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of each group into chunks and bring every two chunks together.
+
+    ``rows`` has the group's number of chunks as ``chunks``; a row's chunk follows from a hash
+    of ``key``. The chunks ``one`` and ``two`` meet under these numbers, and ``side`` tells
+    them apart; with ``one`` = ``two`` a chunk is alone. So all pairs of a large group can be
+    compared in many tasks of bounded size.
+    """
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64(key), "chunks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    sides = {"one": F.least("own", "other"), "two": F.greatest("own", "other"), "side": F.col("own") > F.col("other")}
+    return dealt.withColumns(sides).drop("chunks", "own", "other")
+
+
 def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"))
 

@@ -6,14 +6,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import text_arrays as ta
-from vitrine.llm.components import connected_components, stored
+from vitrine.llm.components import connected_components, paired_chunks, stored
 
 BLOCK = 256  # shingles aligned before the band moves on
-PIVOTS = 32  # texts of a bucket that are compared with all others in one pass
+CHUNK_BYTES, CHUNK_TEXTS = 4_000_000, 1000  # of a bucket, compared in one task
 
 
 def shingles(texts: Sequence[str | None], n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,14 +110,14 @@ def are_similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
 
 
 def _sketched(docs: DataFrame, key: str, text: str, n_words: int, n_sketches: int, n_minima: int) -> DataFrame:
-    rows = docs.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("copy"), F.col(text).alias("text"))
-    schema = rows.select("key", "copy", F.expr("cast(null as array<bigint>)").alias("sketches")).schema
+    rows = docs.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("copy"), F.octet_length(text).alias("size"), F.col(text).alias("text"))
+    schema = rows.select("key", "copy", "size", F.expr("cast(null as array<bigint>)").alias("sketches")).schema
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).to_pylist()
+            texts = batch.column(3).to_pylist()
             found = [s for a, b in ta.chunks(texts) for s in order_sketches(texts[a:b], n_words, n_sketches, n_minima)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], schema.names)
 
     return rows.mapInArrow(sketch, schema)
 
@@ -142,27 +142,72 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, n_words: int, least: floa
     return rows.mapInArrow(align, pairs.select("a", "b").schema)
 
 
-def _next_pairs(members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members of buckets that still hold several components, and the pairs to compare next.
+def shared_counts(labels: np.ndarray, counts: np.ndarray, width: int = 4096) -> np.ndarray:
+    """Number of labels that every two texts share; the labels of one text are distinct."""
+    _, column, uses = np.unique(labels, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(counts)), counts)[uses[column] > 1]
+    _, column = np.unique(column[uses[column] > 1], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared, n = np.zeros((len(counts), len(counts)), np.float32), int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, n, width):
+        own = slice(*np.searchsorted(column, (first, first + width)))
+        holds = np.zeros((len(counts), min(width, n - first)), np.float32)
+        holds[owner[own], column[own] - first] = 1
+        shared += holds @ holds.T
+    return shared
 
-    Members of the smallest components come first and are compared with all members of
-    other components, so a large group with a few strangers needs one pass.
+
+def links_between(texts: Sequence[str], groups: np.ndarray, side: np.ndarray, n_words: int, least: float) -> list[tuple[int, int]]:
+    """Links that join different groups of texts: (i, j), until no pair of groups is left to join.
+
+    Counts of shared shingles rule out nearly all pairs; the rest are aligned. Texts of one
+    side aren't compared if there are two sides.
     """
-    known = members.join(components.withColumnRenamed("node", "copy"), "copy", "left").select(
-        "bucket", "copy", F.coalesce("component", "copy").alias("component"))
-    parts = known.groupBy("bucket", "component").count()
-    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
-    open_ = stored(known.join(parts, ["bucket", "component"]).join(mixed, "bucket"), "open-buckets")
-    order = Window.partitionBy("bucket").orderBy("count", "copy")
-    pivots = open_.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
-    pivots = pivots.select("bucket", F.col("copy").alias("pivot"), F.col("component").alias("pivot_component"))
-    pairs = open_.join(pivots, "bucket").where("component != pivot_component").select(
-        F.least("copy", "pivot").alias("a"), F.greatest("copy", "pivot").alias("b")).distinct()
-    rest = open_.select("bucket", "copy").join(pivots.select("bucket", F.col("pivot").alias("copy")), ["bucket", "copy"], "left_anti")
-    return pairs, rest
-
-
-def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5, n_sketches: int = 16, n_minima: int = 3,
+    hashes, counts = shingles(texts, n_words)
+    total = counts[:, None] + counts
+    needed = least * total / (1 + least)
+    open_ = (shared_counts(label_occurrences(hashes, counts), counts) >= needed - 1e-3) & (groups[:, None] != groups) & (total > 0)
+    if side.any() and not side.all():
+        open_ &= side[:, None] != side
+    parts, groups, found = np.split(hashes, np.cumsum(counts)[:-1]), groups.copy(), []
+    for i, j in zip(*np.nonzero(np.triu(open_))):
+        if groups[i] != groups[j] and are_similar(parts[i], parts[j], least):
+            found.append((int(i), int(j)))
+            groups[groups == groups[j]] = groups[i]
+    return found
+
+
+def _links_between_components(members: DataFrame, texts: DataFrame, n_words: int, least: float) -> DataFrame:
+    """Links (a, b) between components whose texts meet in a bucket.
+
+    Only buckets that hold several components are read, and of those with the same members
+    only one.
+    """
+    whole = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("size").alias("bytes"),
+        F.bit_xor(F.xxhash64("copy")).alias("set"), F.bit_xor(F.xxhash64(F.lit(1), "copy")).alias("set2"))
+    chunks = F.ceil(F.greatest(F.col("n") / CHUNK_TEXTS, F.col("bytes") / CHUNK_BYTES)).cast("int").alias("chunks")
+    open_ = whole.where("low < high").groupBy("n", "set", "set2", "bytes").agg(F.min("bucket").alias("bucket")).select("bucket", chunks)
+    dealt = paired_chunks(members.select("bucket", "copy", "component").join(open_, "bucket"), "copy").join(texts, "copy")
+
+    def compare(table: pa.Table) -> pa.Table:
+        # A fixed order, so that a task that runs again finds the same links.
+        table = table.sort_by("copy")
+        side = table.column("side").to_numpy()
+        component = table.column("component").combine_chunks()
+        alone = table.column("one")[0].as_py() == table.column("two")[0].as_py()
+        found = []
+        if alone or (side.any() and not side.all()):
+            groups = component.dictionary_encode().indices.to_numpy()
+            found = links_between(table.column("text").to_pylist(), groups, side, n_words, least)
+        return pa.table({name: component.take(pa.array([link[at] for link in found], pa.int64())) for at, name in enumerate("ab")})
+
+    schema = members.select(F.col("component").alias("a"), F.col("component").alias("b")).schema
+    return dealt.groupBy("bucket", "one", "two").applyInArrow(compare, schema)
+
+
+def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5, n_sketches: int = 22, n_minima: int = 4,
                           text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, ``group_id``, ``copy`` (a digest of its text) and ``kept``.
 
@@ -170,39 +215,38 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5,
     order are at least ``least`` of all such runs of both. Letter case and punctuation don't
     count. Groups are the connected components of the links, named by their smallest key;
     ``kept`` is true for the document of that key. Candidates are texts that agree in one
-    of ``n_sketches`` sketches: at a similarity of 0.8 a pair is missed once in 90,000.
+    of ``n_sketches`` sketches: at a similarity of 0.8 a pair is missed once in 100,000.
 
-    Exact copies are compared once, as one text. In each bucket all texts are compared with
-    one of them; buckets that then still hold several groups go on with further texts until
-    each pair was compared or is known to be in one group, so no link is lost and a large
-    group of copies takes as many comparisons as it has members, not their square.
+    Exact copies are compared once, as one text. In each bucket (texts with one sketch in
+    common) all texts are first aligned with the one that meets the most others, which
+    joins most groups of copies by as many alignments as they have members. Buckets that
+    then still hold several groups are compared as a whole, in chunks of bounded size, so
+    no link between groups is lost; only links leave these tasks, never all pairs.
 
     Null texts are in no group (``group_id`` is their own key) and kept. Texts without a
     word are only grouped with exact copies. Rows repeated exactly have equal results. A
     null key is used only if no copy of the text has another. Other columns aren't read.
     """
     sketched = stored(_sketched(docs, key, text, n_words, n_sketches, n_minima), "sketches")
-    nodes = sketched.where("copy is not null").groupBy("copy").agg(F.min("key").alias("key"), F.first("sketches").alias("sketches"))
-    members = nodes.select("copy", "key", F.explode("sketches").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("copy").alias("pivot")).where("n > 1")
-    members = stored(members.join(shared, "bucket").select("bucket", "copy", "key", "pivot"), "buckets")
+    nodes = sketched.where("copy is not null").groupBy("copy").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketches").alias("sketches"))
+    members = nodes.select("copy", "key", "size", F.explode("sketches").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    # The text that meets the most others is the likeliest origin of the copies around it.
+    meetings = members.groupBy("copy").agg(F.sum("n").alias("meetings"))
+    hubs = members.join(meetings, "copy").groupBy("bucket").agg(F.max(F.struct("meetings", "copy")).alias("hub"))
+    pairs = members.join(hubs, "bucket").select(F.col("hub.copy").alias("a"), F.col("copy").alias("b")).where("a != b").distinct()
 
     wanted = members.select("copy", F.col("key").alias("first_key")).distinct()
     texts = docs.select(F.unhex(F.md5(text)).alias("copy"), F.col(key).alias("own_key"), F.col(text).alias("text")).join(wanted, "copy")
     texts = stored(texts.where(F.col("own_key").eqNullSafe(F.col("first_key"))).select("copy", "text").dropDuplicates(["copy"]), "texts")
 
-    pairs = members.where("copy != pivot").select(F.col("pivot").alias("a"), F.col("copy").alias("b")).distinct()
-    members = members.select("bucket", "copy")
-    links = stored(_similar_pairs(pairs, texts, n_words, least), "similar")
-    while True:
-        components = connected_components(links)
-        pairs, members = _next_pairs(members, components)
-        if pairs.isEmpty():
-            break
-        links = stored(links.union(_similar_pairs(pairs, texts, n_words, least)), "similar")
-
-    named = nodes.select("copy", "key").join(components.withColumnRenamed("node", "copy"), "copy", "left").select(
-        "copy", "key", F.coalesce("component", "copy").alias("component"))
+    components = connected_components(_similar_pairs(pairs, texts, n_words, least)).toDF("copy", "component")
+    members = members.join(components, "copy", "left").select("bucket", "copy", "size", F.coalesce("component", "copy").alias("component"))
+    joined = connected_components(_links_between_components(members, texts, n_words, least)).toDF("found", "joined")
+
+    named = nodes.select("copy", "key").join(components, "copy", "left").withColumn("found", F.coalesce("component", "copy"))
+    named = named.join(joined, "found", "left").select("copy", "key", F.coalesce("joined", "found").alias("component"))
     first = F.min(F.struct(F.col("key").isNull().alias("none"), "key", "copy")).alias("first")
     heads = named.groupBy("component").agg(first)
     heads = named.join(heads, "component").select("copy", F.col("first.key").alias("group_id"), F.col("first.copy").alias("first_copy"))

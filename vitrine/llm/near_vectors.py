@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components, stored
+from vitrine.llm.components import connected_components, paired_chunks, stored
 
 BLOCK_SIZE = 8  # dimensions in a block
 GRID_SIZE = 2  # of them, those that span the grid of the range join
@@ -158,9 +158,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, chunk_size: int = 4096
     narrow = inputs.mapInArrow(lambda batches: enter(batches, False), empty.select("label", "size", "block", "cell", "visits").schema)
     crowd = narrow.groupBy(*places).agg(F.count("*").alias("rows"), F.count_if(~F.col("visits")).alias("living"))
     crowd = crowd.where("rows > 1 and living > 0").select(*places, F.ceil(F.col("rows") / chunk_size).cast("int").alias("chunks"))
-    dealt = entered.join(crowd, places).withColumn("own", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    dealt = dealt.withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other"), "side": F.col("own") > F.col("other")})
+    dealt = paired_chunks(entered.join(crowd, places), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         units = rotated_units(_matrix(table.column("vector")))
