@@ -16,6 +16,7 @@ from vitrine.functions.numeric import (
     money_mean,
     money_sum,
     normal_two_sided_p,
+    percent,
     round_half_away,
     round_half_even,
 )
@@ -39,6 +40,7 @@ __all__ = [
     "money_mean",
     "money_sum",
     "normal_two_sided_p",
+    "percent",
     "round_half_away",
     "round_half_even",
 ]

@@ -28,6 +28,14 @@ def round_half_away(c: Column, digits: int) -> Column:
     return F.round(c, digits)
 
 
+def percent(part: Column, whole: Column, digits: int = 2) -> Column:
+    """``part`` per hundred of ``whole``, halves rounded away from zero; NULL when ``whole`` is 0.
+
+    Multiplying before dividing keeps halves exact: 23 of 160 is 14.375 and becomes 14.38.
+    """
+    return round_half_away(F.try_divide(part * 100.0, whole), digits)
+
+
 def round_half_even(c: Column, digits: int) -> Column:
     """Scale by 10^digits, round halves to even, scale back (NumPy/pandas rounding)."""
     scale = float(10**digits)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted layouts: 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DD', read without a zone.
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def is_valid_timestamp_text(c: Column) -> Column:

@@ -20,6 +20,7 @@ from vitrine.functions import (
     customer_segment,
     money_mean,
     money_sum,
+    percent,
     round_half_away,
     spend_tier,
 )
@@ -199,9 +200,7 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
         round_half_away(F.col("avg_review_score"), 2).alias("avg_review_score"),
         F.col("late_deliveries").cast("long").alias("late_deliveries"),
         F.col("total_orders").cast("long").alias("total_delivered"),
-        round_half_away(
-            F.try_divide(F.col("late_deliveries").cast("double"), F.col("total_orders")) * 100.0, 2
-        ).alias("late_delivery_rate_pct"),
+        percent(F.col("late_deliveries"), F.col("total_orders")).alias("late_delivery_rate_pct"),
     ).orderBy("order_month")
 
 

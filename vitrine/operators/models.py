@@ -65,6 +65,11 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel, c
     return spark.createDataFrame(rows, schema)
 
 
+# Rows in a partition of the forest's input. The samples of the trees depend on the layout, so
+# it follows from the rows alone and not from a session setting.
+ROWS_PER_PARTITION = 20_000
+
+
 def deterministic_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Hash-partition by key and sort within partitions so row placement and order repeat
     across runs; the forest's bootstrap samples are seeded per partition."""
@@ -101,7 +106,7 @@ def fit_forest(
         maxMemoryInMB=512,
     )
     if partitions is None:
-        partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = 1 + train.count() // ROWS_PER_PARTITION
     laid_out = deterministic_layout(train.withColumn(label, F.col(label).cast("double")), key, partitions)
     return rf.fit(assemble(laid_out, columns))
 

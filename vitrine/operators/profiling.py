@@ -245,15 +245,17 @@ def average_order_value(items: DataFrame, orders: DataFrame) -> DataFrame:
 def order_funnel(orders: DataFrame) -> DataFrame:
     """Distinct orders reaching each stage: purchased, approved, handed to carrier, delivered.
 
+    An order reaches a stage only if it reached all earlier ones, so no share exceeds 100.
+
     Orders are first reduced to one row each (a shuffle on ``order_id``), then the stage
     flags are summed in one global aggregation, avoiding one distinct count per stage.
     """
-    per_order = orders.groupBy("order_id").agg(
-        F.max(F.col("order_purchased_at").isNotNull().cast("int")).alias("purchased"),
-        F.max((F.col("order_purchased_at").isNotNull() & F.col("order_approved_at").isNotNull()).cast("int")).alias("approved"),
-        F.max((F.col("order_purchased_at").isNotNull() & F.col("delivered_to_carrier_at").isNotNull()).cast("int")).alias("shipped"),
-        F.max((F.col("order_purchased_at").isNotNull() & F.col("delivered_to_customer_at").isNotNull()).cast("int")).alias("delivered"),
-    )
+    times = {"purchased": "order_purchased_at", "approved": "order_approved_at", "shipped": "delivered_to_carrier_at", "delivered": "delivered_to_customer_at"}
+    reached, flags = F.lit(True), []
+    for stage, time in times.items():
+        reached = reached & F.col(time).isNotNull()
+        flags.append(F.max(reached.cast("int")).alias(stage))
+    per_order = orders.groupBy("order_id").agg(*flags)
     totals = per_order.agg(
         *[F.sum(c).cast("long").alias(c) for c in ("purchased", "approved", "shipped", "delivered")]
     )

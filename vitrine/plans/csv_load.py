@@ -9,17 +9,17 @@ from vitrine.sources.csv import read_csv_by_position
 from vitrine.sources.schemas import RAW_SCHEMAS
 from vitrine.sources.store import Warehouse
 
-# Tables whose free text may hold quoted line breaks; only these are read as multi-line
-# (a multi-line CSV file cannot be split across tasks).
-MULTILINE_TABLES = ("order_reviews",)
-
 
 def load_csv_tables(spark: SparkSession, csv_dirs: dict[str, str], warehouse: Warehouse) -> DataFrame:
     """Read each table's CSV folder with its raw schema, store good rows in the raw layer and
-    rejected lines in a rejects table; one row of counts per table."""
+    rejected lines in a rejects table; one row of counts per table.
+
+    Quoted line breaks are honoured in every table. Such a file can't be split across tasks,
+    so a large table should come as many files.
+    """
     report = []
     for name, path in csv_dirs.items():
-        good, rejected = read_csv_by_position(spark, path, RAW_SCHEMAS[name], multi_line=name in MULTILINE_TABLES)
+        good, rejected = read_csv_by_position(spark, path, RAW_SCHEMAS[name])
         stored = warehouse.write_table(good, "raw", name)
         rejects = warehouse.write_table(rejected, "rejects", name)
         report.append((name, stored.count(), rejects.count()))

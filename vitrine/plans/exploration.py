@@ -101,7 +101,9 @@ def state_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_persons_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     stg = staging_tables(spark, source_dir)
     rows = delivered_rows(fact_from_staging(stg)).where(F.col("order_month").isNotNull())
-    rows = rows.join(stg["stg_customers"].select("customer_id", "customer_unique_id"), "customer_id", "inner")
+    # Repeated customer rows must not repeat the fact rows they join.
+    persons = stg["stg_customers"].select("customer_id", "customer_unique_id").distinct()
+    rows = rows.join(persons, "customer_id", "inner")
     return approx_unique_per_month(rows.where(F.col("customer_unique_id").isNotNull()))
 
 

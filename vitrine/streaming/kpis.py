@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import money, round_half_away
+from vitrine.functions import money, percent, round_half_away
 from vitrine.operators.marts import delivered_rows, fact_order_items
 from vitrine.operators.staging import stage_order_items
 from vitrine.sources.raw import normalize_nulls
@@ -85,7 +85,7 @@ def kpis_from_state(spark: SparkSession, state: Warehouse) -> DataFrame:
         round_half_away(F.try_divide(F.col("review_sum").cast("double"), F.col("review_n")), 2).alias("avg_review_score"),
         F.col("late_n").cast("long").alias("late_deliveries"),
         total.alias("total_delivered"),
-        round_half_away(F.try_divide(F.col("late_n").cast("double"), total) * 100.0, 2).alias("late_delivery_rate_pct"),
+        percent(F.col("late_n"), total).alias("late_delivery_rate_pct"),
     ).orderBy("order_month")
 
 
