@@ -39,8 +39,8 @@ def test_languages_are_told_apart(spark, corpus, odd_docs, no_docs):
     odd = identify_languages(odd_docs, model)
     assert odd.count() == odd_docs.count()
     assert {r.lang_pred for r in odd.where("text is null or text in ('', ' ', '!!! ### $$$')").collect()} == {"und"}
-    foreign = spark.createDataFrame([("ξψω φθχ " * 100,)], "text string")
-    assert identify_languages(foreign, model).first().lang_rejected
+    foreign = "".join(chr(0x4E00 + (i * 7919) % 3000) for i in range(1500))
+    assert identify_languages(spark.createDataFrame([("ξψω φθχ " * 100,), (foreign,)], "text string"), model).where("lang_rejected").count() == 2
     assert identify_languages(no_docs, model).count() == 0
     assert identify_languages(odd_docs, fit_languages(no_docs)).where("lang_rejected").count() == odd_docs.count()
 

@@ -119,7 +119,7 @@ def fit_languages(docs: DataFrame, n_features: int = 4096, n_clusters: int = 4,
     return LanguageModel(weights, [row["language"] for row in rows], centroids)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.35, full_length: int = 400,
+def identify_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.2, full_length: int = 400,
                        text: str = "text") -> DataFrame:
     """All rows and columns plus ``lang_pred``, ``lang_score`` and ``lang_rejected``.
 
