@@ -171,7 +171,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_p
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)").distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text").between(1, max_passages * PASSAGE))
     sized = sample_by_label(marked.withColumn("hash", F.xxhash64("key")), per_label)
-    rows = texts.join(sized, "key").select("hash", "text", "label", "votes")
+    # The sample has about 2 * per_label short rows, so it can go to all executors.
+    rows = texts.join(F.broadcast(sized), "key").select("hash", "text", "label", "votes")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
