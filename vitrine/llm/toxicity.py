@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import text_arrays as ta
+from vitrine.llm.components import stored
 
 STEMS = (4, 5)  # a word also counts as its first letters, so inflected forms meet
 BLOCK = 64  # examples in a block of the index
@@ -66,7 +67,9 @@ class BlockMaxIndex:
     def __init__(self, vocabulary: Vocabulary, texts: Sequence[str], keys: Sequence, labels: np.ndarray, votes: np.ndarray):
         self.vocabulary, self.prior = vocabulary, float((labels * votes).sum() / max(votes.sum(), 1e-12))
         width = len(vocabulary.terms) + 1
-        _, terms, weights, offsets = vocabulary.vectors(texts)
+        parts = [vocabulary.vectors(texts[first:end]) for first, end in ta.chunks(texts, max_chars=500_000)]
+        terms, weights = (np.concatenate([np.zeros(0, kind), *(part[at] for part in parts)]) for at, kind in ((1, int), (2, float)))
+        offsets = np.cumsum([0, *(size for part in parts for size in np.diff(part[3]))])
         # Examples with similar main terms share blocks, which keeps the bounds tight.
         main = [int(terms[a + np.argmax(weights[a:b])]) if b > a else -1 for a, b in zip(offsets, offsets[1:])]
         last = [float(weights[b - 1]) if b > a else 0.0 for a, b in zip(offsets, offsets[1:])]
@@ -152,24 +155,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, n_te
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)").distinct()
     sized = sample_by_label(marked.withColumn("hash", F.xxhash64("key")), per_label)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    examples = texts.join(sized.drop("hash"), "key").toArrow().sort_by([("key", "ascending"), ("text", "ascending"), ("label", "ascending")])
-    sample, marks = examples.column("text").to_pylist(), examples.column("label").to_numpy()
-
-    found, sums = [], []
-    for first, end in ta.chunks(sample):
-        terms, owner, sizes = text_terms(sample[first:end])
-        order = np.lexsort((owner, terms))
-        terms, owner = terms[order], owner[order]
-        new = np.concatenate(([True], (np.diff(terms) != 0) | (np.diff(owner) != 0)))[: len(terms)]
-        distinct, at = np.unique(terms[new], return_inverse=True)
-        found.append(distinct)
-        sums.append(np.stack([np.bincount(at, marks[first:end][owner[new]] == value, len(distinct)) for value in (0, 1)]))
-    terms, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True)
-    clean, toxic = (np.bincount(at, np.concatenate([np.zeros(0), *(s[value] for s in sums)]), len(terms)) for value in (0, 1))
-    n_clean, n_toxic = max((marks == 0).sum(), 1), max((marks == 1).sum(), 1)
-    pooled = (clean + toxic + 1) / (n_clean + n_toxic + 2)
-    z = (toxic / n_toxic - clean / n_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
-    chosen = np.sort(terms[np.argsort(-z, kind="stable")[:n_terms][np.sort(-z)[:n_terms] <= -least_z]])
+    # The sample has about 2 * per_label short rows, so it can go to all executors.
+    examples = stored(texts.join(F.broadcast(sized.drop("hash")), "key"), "examples")
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sample, marks = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+            for first, end in ta.chunks(sample):
+                terms, owner, _ = text_terms(sample[first:end])
+                order = np.lexsort((owner, terms))
+                terms, owner = terms[order], owner[order]
+                new = np.concatenate(([True], (np.diff(terms) != 0) | (np.diff(owner) != 0)))[: len(terms)]
+                distinct, at = np.unique(terms[new], return_inverse=True)
+                toxic = np.bincount(at, marks[first:end][owner[new]], len(distinct)).astype(np.int64)
+                clean = np.bincount(at, minlength=len(distinct)) - toxic
+                yield pa.RecordBatch.from_pydict({"term": distinct.view(np.int64), "clean": clean, "toxic": toxic})
+
+    sizes = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
+    n_clean, n_toxic = max(sizes.get(0, 0), 1), max(sizes.get(1, 0), 1)
+    counted = examples.select("text", "label").mapInArrow(count_terms, "term bigint, clean bigint, toxic bigint")
+    counted = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    pooled = (F.col("clean") + F.col("toxic") + 1) / (n_clean + n_toxic + 2)
+    z = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
+    best = counted.select("term", z.alias("z")).where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(n_terms)
+    chosen = np.sort(np.array([row["term"] for row in best.collect()], np.int64).view(np.uint64))
     shared = spark.sparkContext.broadcast(chosen)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +196,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, n_te
     for row in totals:
         counts[row["term"]] = row["n"]
     vocabulary = Vocabulary(chosen, np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1)
-    return BlockMaxIndex(vocabulary, sample, examples.column("key").to_pylist(), marks, examples.column("votes").to_numpy())
+    rows = examples.toArrow().sort_by([("key", "ascending"), ("text", "ascending"), ("label", "ascending")])
+    return BlockMaxIndex(vocabulary, rows.column("text").to_pylist(), rows.column("key").to_pylist(), rows.column("label").to_numpy(), rows.column("votes").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, index: BlockMaxIndex, k: int = 15, text: str = "text", key: str = "doc_id") -> DataFrame:
