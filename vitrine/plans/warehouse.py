@@ -17,6 +17,7 @@ from vitrine.plans.common import run_together
 from vitrine.session import default_warehouse
 from vitrine.sources.csv import csv_writer_options, with_upper_header
 from vitrine.sources.raw import normalize_nulls, null_token_metrics, read_raw_extract
+from vitrine.plans.csv_load import load_csv_tables
 from vitrine.sources.schemas import MODEL_TABLES, RAW_TABLES
 from vitrine.sources.store import Warehouse
 
@@ -143,3 +144,20 @@ def run_warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Wareh
         + [("analytics", r["table_name"], r["rows"]) for r in marts]
     )
     return _counts_frame(spark, rows, [("layer", StringType()), ("table_name", StringType()), ("rows", LongType())])
+
+
+def refresh_from_csv(spark: SparkSession, csv_dirs: dict[str, str], warehouse: Warehouse | None = None) -> DataFrame:
+    """The whole refresh from CSV folders, one per raw table; rows stored and rejected per table.
+
+    Lines that don't fit a table's schema are kept in its rejects table and the refresh
+    carries on without them. Rerunning writes fresh versions of every table.
+    """
+    wh = warehouse or default_warehouse(spark)
+    loaded = load_csv_tables(spark, csv_dirs, wh).collect()
+    staging = write_staging_layer(spark, wh).collect()
+    marts = write_marts(spark, wh).collect()
+    write_exports(spark, wh)
+    rows = [("raw", r["table_name"], r["rows_loaded"], r["rows_rejected"]) for r in loaded]
+    rows += [(layer, r["table_name"], r["rows"], 0) for layer, report in (("staging", staging), ("analytics", marts)) for r in report]
+    names = [("layer", StringType()), ("table_name", StringType()), ("rows", LongType()), ("rows_rejected", LongType())]
+    return _counts_frame(spark, rows, names)
