@@ -84,6 +84,8 @@ def test_personal_data_equals_the_patterns():
     signs = list("0123456789..--  @@++()ab_é") + ["4539 1488 0343 6467", "10.0.0.1", "@a.b", "+44 20", "iban: ", "://u:p1@"]
     for text in random_texts(4000, 2, signs, 30) + ODD_TEXTS:
         assert [s for s in find_spans(text) if s[2] in BASE_KINDS] == plain_spans(text), text
+    long_part = "0" * 6000 + "7.1.2.3"
+    assert (0, len(long_part), "ip") in find_spans(long_part)
 
 
 def test_personal_data_is_counted_and_redacted(spark, odd_docs, no_docs):

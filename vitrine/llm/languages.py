@@ -64,10 +64,11 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         names, scores = [], [np.zeros(0)]
         for first, end in ta.chunks(texts, max_texts=512):
-            cosines = np.clip(self.vectors(texts[first:end]) @ self.centroids.T, 0, 1)
+            vectors = self.vectors(texts[first:end])
+            cosines = np.clip(vectors @ self.centroids.T, 0, 1)
             best = cosines.argmax(axis=1)
             top = cosines.max(axis=1).astype(float)
-            names += [self.languages[k] if score > 0 else UNKNOWN for k, score in zip(best, top)]
+            names += [self.languages[k] if lettered else UNKNOWN for k, lettered in zip(best, vectors.any(axis=1))]
             scores.append(top)
         return names, np.concatenate(scores)
 

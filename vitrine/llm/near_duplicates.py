@@ -238,8 +238,10 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5,
     pairs = members.join(hubs, "bucket").select(F.col("hub.copy").alias("a"), F.col("copy").alias("b")).where("a != b").distinct()
 
     wanted = members.select("copy", F.col("key").alias("first_key")).distinct()
-    texts = docs.select(F.unhex(F.md5(text)).alias("copy"), F.col(key).alias("own_key"), F.col(text).alias("text")).join(wanted, "copy")
-    texts = stored(texts.where(F.col("own_key").eqNullSafe(F.col("first_key"))).select("copy", "text").dropDuplicates(["copy"]), "texts")
+    texts = docs.select(F.unhex(F.md5(text)).alias("copy"), F.col(key).alias("own_key"), F.col(text).alias("text"))
+    # Joined on the key as well, so that the copies of a frequent text are spread over tasks.
+    texts = texts.join(wanted.withColumnRenamed("copy", "own_copy"), (F.col("copy") == F.col("own_copy")) & F.col("own_key").eqNullSafe(F.col("first_key")))
+    texts = stored(texts.select("copy", "text").dropDuplicates(["copy"]), "texts")
 
     components = connected_components(_similar_pairs(pairs, texts, n_words, least)).toDF("copy", "component")
     members = members.join(components, "copy", "left").select("bucket", "copy", "size", F.coalesce("component", "copy").alias("component"))
@@ -264,7 +266,7 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", *
     """
     groups = group_near_duplicates(docs, text=text, key=key, **settings)
     digest, own = "vitrine_copy", "vitrine_key"
-    kept = groups.where("kept and copy is not null").select(F.col("copy").alias(digest), F.col(key).alias(own)).distinct()
-    chosen = docs.withColumn(digest, F.unhex(F.md5(text))).join(kept, digest)
-    chosen = chosen.where(F.col(key).eqNullSafe(F.col(own))).dropDuplicates([digest])
+    kept = groups.where("kept and copy is not null").select(F.col("copy").alias("vitrine_kept"), F.col(key).alias(own)).distinct()
+    chosen = docs.withColumn(digest, F.unhex(F.md5(text)))
+    chosen = chosen.join(kept, (F.col(digest) == F.col("vitrine_kept")) & F.col(key).eqNullSafe(F.col(own))).dropDuplicates([digest])
     return chosen.select(*docs.columns).union(docs.where(F.col(text).isNull()))

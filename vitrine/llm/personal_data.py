@@ -68,7 +68,7 @@ def find_spans(text: str | None) -> list[Span]:
                     spans.append((at, found.end(), "card"))
             if (last_digit != at - 1 or at == resume["ip"]) and at >= resume["ip"] and (found := IP.match(text, at)):
                 resume["ip"] = found.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.group().split(".")):
+                if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.group().split(".")):
                     spans.append((at, found.end(), "ip"))
             last_digit = at
         elif anchor == "@":
