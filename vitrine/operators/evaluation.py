@@ -81,24 +81,28 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", group
     )
 
 
-def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """One point per distinct score s (share of each class scoring >= s) plus the origin."""
-    counts = score_counts(scored, score, label)
+def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", group: Sequence[str] = ()) -> DataFrame:
+    """One point per distinct score s (share of each class scoring >= s) plus the origin, per group."""
+    counts = score_counts(scored, score, label, group)
     points = counts.select(
+        *group,
         F.col("score").alias("threshold"),
         F.try_divide((F.col("N") - F.col("neg_below")).cast("double"), F.col("N")).alias("fpr"),
         F.try_divide((F.col("P") - F.col("pos_below")).cast("double"), F.col("P")).alias("tpr"),
     )
-    origin = scored.sparkSession.range(1).select(
-        F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
+    starts = scored.select(*group).distinct() if group else scored.sparkSession.range(1)
+    origin = starts.select(
+        *group, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
-    return origin.unionByName(points).orderBy(F.col("fpr"), F.col("tpr"), F.desc_nulls_first("threshold"))
+    return origin.unionByName(points).orderBy(*group, F.col("fpr"), F.col("tpr"), F.desc_nulls_first("threshold"))
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row with the four cells: tn, fp, fn, tp."""
+def confusion_counts(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", group: Sequence[str] = ()
+) -> DataFrame:
+    """One row (per group) with the four cells: tn, fp, fn, tp."""
     y, p = F.col(label), F.col(prediction)
-    return scored.agg(
+    return scored.groupBy(*group).agg(
         F.count_if((y == 0) & (p == 0)).cast("long").alias("tn"),
         F.count_if((y == 0) & (p == 1)).cast("long").alias("fp"),
         F.count_if((y == 1) & (p == 0)).cast("long").alias("fn"),
@@ -146,8 +150,10 @@ def report_columns() -> dict[str, F.Column]:
     }
 
 
-def classification_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Precision, recall, F1 and support per class, accuracy, macro and weighted averages."""
+def classification_report(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", group: Sequence[str] = ()
+) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy, macro and weighted averages, per group."""
     m = report_columns()
 
     def row(name, p, r, f, s):
@@ -163,7 +169,21 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
         row("macro avg", (m["p0"] + m["p1"]) / 2, (m["r0"] + m["r1"]) / 2, (m["f0"] + m["f1"]) / 2, m["total"]),
         row("weighted avg", m["wp"], m["wr"], m["wf"], m["total"]),
     )
-    return confusion_counts(scored, label, prediction).select(F.inline(rows))
+    return confusion_counts(scored, label, prediction, group).select(*group, F.inline(rows))
+
+
+def model_reports(scored: DataFrame, label: str = "is_churned", prediction: str = "prediction", model: str = "model") -> DataFrame:
+    """Classification report of each model with the confusion matrix beside its class rows.
+
+    ``predicted_active`` and ``predicted_churned`` count the rows of that actual class by
+    predicted class; they are NULL on the rows that sum up both classes.
+    """
+    cells = F.array(
+        F.struct(F.lit("0").alias("label"), F.col("tn").alias("predicted_active"), F.col("fp").alias("predicted_churned")),
+        F.struct(F.lit("1").alias("label"), F.col("fn").alias("predicted_active"), F.col("tp").alias("predicted_churned")),
+    )
+    matrix = confusion_counts(scored, label, prediction, (model,)).select(model, F.inline(cells))
+    return classification_report(scored, label, prediction, (model,)).join(matrix, [model, "label"], "left")
 
 
 def compare_models(scored: DataFrame, score: str = "probability", label: str = "is_churned", model: str = "model") -> DataFrame:

@@ -131,6 +131,14 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.compare_models(model_scores(spark, source_dir))
 
 
+def model_evaluation(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit both models, store the ROC curve of each, and store and return their reports with confusion matrices."""
+    run = ChurnRun.prepare(spark, source_dir, warehouse)
+    scores = run.warehouse.write_table(run.scores(), "models", "churn_scores")
+    run.warehouse.write(ev.roc_curve(scores, "probability", "is_churned", ("model",)), "models", "churn_roc_curves")
+    return run.warehouse.write_table(ev.model_reports(scores), "models", "churn_reports")
+
+
 def churn_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole churn job; stores inputs, scores and per-model metrics, returns the metrics."""
     run = ChurnRun.prepare(spark, source_dir, warehouse)
