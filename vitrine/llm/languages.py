@@ -63,7 +63,7 @@ class LanguageModel:
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         names, scores = [], [np.zeros(0)]
-        for first, end in ta.chunks(texts, max_texts=512):
+        for first, end in ta.chunks(texts, max_texts=256):
             vectors = self.vectors(texts[first:end])
             cosines = np.clip(vectors @ self.centroids.T, 0, 1)
             best = cosines.argmax(axis=1)
@@ -91,7 +91,7 @@ def fit_languages(docs: DataFrame, n_features: int = 4096, n_clusters: int = 4,
         for batch in batches:
             texts = batch.column(0).to_pylist()
             rows += len(texts)
-            for first, end in ta.chunks(texts, max_texts=512):
+            for first, end in ta.chunks(texts, max_texts=256):
                 found += np.count_nonzero(ngram_counts(texts[first:end], n_features), axis=0)
         yield pa.RecordBatch.from_pydict({"feature": np.append(np.arange(n_features), -1), "n": np.append(found, rows)})
 
@@ -108,7 +108,7 @@ def fit_languages(docs: DataFrame, n_features: int = 4096, n_clusters: int = 4,
 
     def centres(table: pa.Table) -> pa.Table:
         texts = table.sort_by("hash").column("text").to_pylist()
-        vectors = np.concatenate([model.value.vectors(texts[a:b]) for a, b in ta.chunks(texts, max_texts=512)])
+        vectors = np.concatenate([model.value.vectors(texts[a:b]) for a, b in ta.chunks(texts, max_texts=256)])
         found = cluster(vectors[vectors.any(axis=1)], n_clusters) if vectors.any() else np.zeros((0, n_features), np.float32)
         return pa.table({"language": pa.array([table.column("language")[0].as_py()] * len(found), pa.string()),
                          "centroid": pa.array([c.astype(np.float32).tobytes() for c in found], pa.binary())})

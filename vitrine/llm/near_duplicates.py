@@ -13,6 +13,7 @@ from vitrine.llm import text_arrays as ta
 from vitrine.llm.components import connected_components, paired_chunks, stored
 
 BLOCK = 256  # shingles aligned before the band moves on
+SKETCH_CELLS = 500_000  # shingles times sketches held at once
 CHUNK_BYTES, CHUNK_TEXTS = 4_000_000, 1000  # of a bucket, compared in one task
 
 
@@ -58,7 +59,9 @@ def order_sketches(texts: Sequence[str | None], n_words: int, n_sketches: int, n
             sketches.append(np.zeros(0, np.int64))
             continue
         if n > n_minima:
-            chosen = np.sort(np.argpartition(own * factors[:, None], n_minima - 1, axis=1)[:, :n_minima], axis=1)
+            # A few sketches at a time if the text is long.
+            parts = np.array_split(factors[:, None], min(n_sketches, 1 + n_sketches * n // SKETCH_CELLS))
+            chosen = np.sort(np.concatenate([np.argpartition(own * part, n_minima - 1, axis=1)[:, :n_minima] for part in parts]), axis=1)
         else:
             chosen = np.broadcast_to(np.arange(n), (n_sketches, n))
         sketches.append(ta.mix((own[chosen] * place[: chosen.shape[1]]).sum(axis=1, dtype=np.uint64) ^ factors).view(np.int64))

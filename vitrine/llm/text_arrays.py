@@ -101,7 +101,7 @@ def code_points(texts: Sequence[str | None], special: str | None = None) -> np.n
     return np.frombuffer(b"".join(parts), np.uint32)
 
 
-def chunks(texts: Sequence[str | None], max_chars: int = 2_000_000, max_texts: int = 100_000) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[str | None], max_chars: int = 500_000, max_texts: int = 100_000) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of bounded size; only a single longer text exceeds it."""
     first = size = 0
     for i, text in enumerate(texts):
