@@ -77,6 +77,15 @@ def test_nearest_examples_equal_brute_force(prose):
         assert np.allclose([dense[index.keys[e]] @ dense[i] for e in examples], cosines)
 
 
+def test_a_copy_of_an_example_with_rare_insults_finds_it_first(spark, prose):
+    # Made-up texts and insults; each rare insult stands in one example only.
+    rows = [(i, f"{prose(30, i)} {f'grobian{i}' if i % 40 == 1 else 'zwurbel' if i % 2 else ''}", i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    rare = docs.where("doc_id % 40 = 1")
+    found = score_toxicity(rare, fit_toxicity(docs, docs.select("doc_id", "toxic"))).collect()
+    assert len(found) == 10 and all(r.evidence[0] == r.doc_id and r.score > 0.5 for r in found)
+
+
 def test_raking_meets_all_targets():
     dice = np.random.default_rng(4)
     margins = [np.repeat(np.arange(4), 15), np.tile(np.repeat(np.arange(3), 5), 4), np.tile(np.arange(5), 12)]

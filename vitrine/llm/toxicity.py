@@ -15,11 +15,11 @@ from vitrine.llm.components import stored
 
 STEMS = (4, 5)  # a word also counts as its first letters, so inflected forms meet
 BLOCK = 64  # examples in a block of the index
-OTHER_WEIGHT = 0.05  # of a word without a term of its own, which keeps the length in the cosine
+COMMON = 0.1  # share of the examples from which on a term is kept for every example of a block
 
 
 def text_terms(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of words and word beginnings, the text that holds each, and words per text."""
+    """Hashes of all words and then of word beginnings, the text that holds each, and words per text."""
     words = ta.Words(texts)
     sizes = np.diff(words.offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -33,35 +33,45 @@ def text_terms(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Sorted term hashes and their inverse document frequencies."""
+    """Sorted term hashes and their weights; ``other`` is the weight of a word that isn't among them."""
 
     terms: np.ndarray
     weights: np.ndarray
+    other: float = 1.0
 
-    def vectors(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Unit TF-IDF vectors as (text, term, weight), and the offset of each text in them.
+    def find(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every (text, term) that occurs as one number, text * (terms + 1) + term, how often, and words per text.
 
         All words outside the vocabulary share one last term.
         """
         found, owner, sizes = text_terms(texts)
-        at = np.minimum(np.searchsorted(self.terms, found), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == found if len(self.terms) else np.zeros(len(found), bool)
         width = len(self.terms) + 1
-        cells, counts = np.unique(owner[known] * width + at[known], return_counts=True)
-        full = np.flatnonzero(sizes)
-        cells = np.concatenate((cells, full * width + width - 1))
-        weights = np.concatenate((counts * self.weights[cells[: len(counts)] % width], sizes[full] * OTHER_WEIGHT))
-        order = np.argsort(cells)
-        texts_, terms, weights = cells[order] // width, cells[order] % width, weights[order]
-        norms = np.sqrt(np.bincount(texts_, weights**2, len(sizes)))
-        return texts_, terms, weights / norms[texts_], np.searchsorted(texts_, np.arange(len(sizes) + 1))
+        distinct, which = np.unique(found, return_inverse=True)
+        at = np.searchsorted(self.terms, distinct)
+        known = np.zeros(len(distinct), bool)
+        inside = at < len(self.terms)
+        known[inside] = self.terms[at[inside]] == distinct[inside]
+        at = np.where(known, at, width - 1)[which]
+        used = at < width - 1
+        used[: sizes.sum()] = True  # a beginning without a term of its own says nothing new about its word
+        return *np.unique(owner[used] * width + at[used], return_counts=True), sizes
+
+    def vectors(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Unit TF-IDF vectors as (text, term, weight), and the offset of each text in them."""
+        cells, counts, sizes = self.find(texts)
+        owner, terms = np.divmod(cells, len(self.terms) + 1)
+        # Words outside the vocabulary differ from each other, so their squares add up.
+        weights = np.where(terms < len(self.terms), counts * np.append(self.weights, 0)[terms], np.sqrt(counts) * self.other)
+        norms = np.sqrt(np.bincount(owner, weights**2, len(sizes)))
+        return owner, terms, weights / norms[owner], np.searchsorted(owner, np.arange(len(sizes) + 1))
 
 
 class BlockMaxIndex:
-    """Inverted index over example vectors that knows each term's largest weight in each block.
+    """Inverted index over example vectors that knows each common term's largest weight in each block.
 
-    ``nearest`` reads blocks by falling upper bound and stops when no unread block can hold
-    a nearer example, so results are exact.
+    The rarer terms are added up for all examples, which are few entries. With the largest
+    weights of the common terms that bounds every block. Only blocks that can hold one of the
+    nearest examples are read, so results are exact.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: Sequence[str], keys: Sequence, labels: np.ndarray, votes: np.ndarray):
@@ -70,45 +80,55 @@ class BlockMaxIndex:
         parts = [vocabulary.vectors(texts[first:end]) for first, end in ta.chunks(texts, max_chars=500_000)]
         terms, weights = (np.concatenate([np.zeros(0, kind), *(part[at] for part in parts)]) for at, kind in ((1, int), (2, float)))
         offsets = np.cumsum([0, *(size for part in parts for size in np.diff(part[3]))])
-        # Examples with similar main terms share blocks, which keeps the bounds tight.
+        # Examples with the same main term share blocks, which keeps the bounds tight.
         main = [int(terms[a + np.argmax(weights[a:b])]) if b > a else -1 for a, b in zip(offsets, offsets[1:])]
-        last = [float(weights[b - 1]) if b > a else 0.0 for a, b in zip(offsets, offsets[1:])]
-        order = np.array(sorted((i for i in range(len(texts)) if main[i] >= 0), key=lambda i: (main[i], last[i], i)), int)
+        order = np.array(sorted((i for i in range(len(texts)) if main[i] >= 0), key=lambda i: (main[i], i)), int)
         self.keys, self.labels, self.votes = [keys[i] for i in order], labels[order], votes[order]
         self.n_blocks = max(1, -(-len(order) // BLOCK))
         sizes = np.diff(offsets)[order]
         at = ta.ragged_positions(offsets[:-1][order], sizes)
-        example = np.repeat(np.arange(len(order)), sizes)
-        slot = terms[at] * self.n_blocks + example // BLOCK
-        by_slot = np.argsort(slot, kind="stable")
-        self.examples, self.weights = example[by_slot], weights[at][by_slot]
-        self.offsets = np.searchsorted(slot[by_slot], np.arange(width * self.n_blocks + 1))
-        self.largest = np.zeros(width * self.n_blocks)
-        np.maximum.at(self.largest, slot, weights[at])
-        self.largest = self.largest.reshape(width, self.n_blocks)
+        example, terms, weights = np.repeat(np.arange(len(order)), sizes), terms[at], weights[at]
+        common = np.flatnonzero(np.bincount(terms, minlength=width) > COMMON * len(order))
+        self.rows = np.full(width, -1, np.int32)
+        self.rows[common] = np.arange(len(common))
+        often = self.rows[terms] >= 0
+        self.blocks = np.zeros((self.n_blocks, len(common), BLOCK))
+        self.blocks[example[often] // BLOCK, self.rows[terms[often]], example[often] % BLOCK] = weights[often]
+        self.largest = np.ascontiguousarray(self.blocks.max(axis=2).T)
+        rare = np.flatnonzero(~often)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.examples, self.weights = example[rare], weights[rare]
+        self.offsets = np.searchsorted(terms[rare], np.arange(width + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the largest cosine, nearest first, ties by place in the index."""
-        bounds = weights @ self.largest[terms]
-        blocks = np.argsort(-bounds, kind="stable")
-        examples, cosines = np.zeros(0, int), np.zeros(0)
-        first, step = 0, 2
-        while first < len(blocks) and (len(cosines) < k or bounds[blocks[first]] > cosines[-1] + 1e-12):
-            read = blocks[first: first + step]
-            slots = terms[:, None] * self.n_blocks + read
-            starts, sizes = self.offsets[slots].ravel(), (self.offsets[slots + 1] - self.offsets[slots]).ravel()
-            at = ta.ragged_positions(starts, sizes)
-            place = np.empty(self.n_blocks, int)
-            place[read] = np.arange(len(read))
-            local = place[self.examples[at] // BLOCK] * BLOCK + self.examples[at] % BLOCK
-            sums = np.bincount(local, np.repeat(np.repeat(weights, len(read)), sizes) * self.weights[at], len(read) * BLOCK)
-            hit = np.flatnonzero(sums)
-            examples = np.concatenate((examples, read[hit // BLOCK] * BLOCK + hit % BLOCK))
-            cosines = np.concatenate((cosines, sums[hit]))
-            best = np.lexsort((examples, -np.round(cosines, 12)))[:k]
-            examples, cosines = examples[best], cosines[best]
-            first, step = first + step, step * 2
-        return examples, cosines
+        return next(self.nearest_of_each([(terms, weights)], k))
+
+    def nearest_of_each(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several vectors, which read each block together."""
+        size = self.n_blocks * BLOCK
+        k = min(k, size)
+        for group in (vectors[first: first + BLOCK] for first in range(0, len(vectors), BLOCK)):
+            common, sums = np.zeros((len(group), len(self.largest))), np.empty((len(group), size))
+            for i, (terms, weights) in enumerate(group):
+                rows = self.rows[terms]
+                often = rows >= 0
+                common[i, rows[often]] = weights[often]
+                rare = terms[~often]
+                starts, sizes = self.offsets[rare], self.offsets[rare + 1] - self.offsets[rare]
+                at = ta.ragged_positions(starts, sizes)
+                sums[i] = np.bincount(self.examples[at], np.repeat(weights[~often], sizes) * self.weights[at], size)
+            # Weights aren't negative, so the k-th largest sum so far can only grow.
+            least = np.partition(sums, size - k, axis=1)[:, size - k]
+            bounds = sums.reshape(len(group), self.n_blocks, BLOCK).max(axis=2) + common @ self.largest
+            for block in range(self.n_blocks):
+                near = np.flatnonzero(bounds[:, block] >= least - 1e-9)
+                sums[near, block * BLOCK: (block + 1) * BLOCK] += common[near] @ self.blocks[block]
+            least = np.partition(sums, size - k, axis=1)[:, size - k]
+            for own, kth in zip(sums, least):
+                examples = np.flatnonzero((own >= kth - 1e-9) & (own > 0))
+                examples = examples[np.lexsort((examples, -np.round(own[examples], 12)))[:k]]
+                yield examples, own[examples]
 
     def score(self, texts: Sequence[str | None], k: int) -> tuple[np.ndarray, list[list]]:
         """Share of votes for label 1 among the nearest examples, and the keys of those with label 1.
@@ -117,18 +137,16 @@ class BlockMaxIndex:
         of label 1 among all examples.
         """
         _, terms, weights, offsets = self.vocabulary.vectors(texts)
-        scores, evidence, known = np.full(len(texts), self.prior), [], {}
-        for i in range(len(texts)):
-            own = slice(offsets[i], offsets[i + 1])
-            name = (terms[own].tobytes(), np.round(weights[own], 12).tobytes())
-            if name not in known:
-                examples, cosines = self.nearest(terms[own], weights[own], k) if own.stop > own.start else (np.zeros(0, int), np.zeros(0))
-                votes = self.votes[examples] / (0.01 + np.maximum(2 - 2 * cosines, 0))
-                score = float((votes * self.labels[examples]).sum() / votes.sum()) if len(examples) else self.prior
-                known[name] = score, [self.keys[e] for e in examples if self.labels[e]]
-            scores[i], found = known[name]
-            evidence.append(found)
-        return np.clip(scores, 0, 1), evidence
+        known, which = {}, []
+        for first, end in zip(offsets, offsets[1:]):
+            name = (terms[first:end].tobytes(), np.round(weights[first:end], 12).tobytes())
+            which.append(known.setdefault(name, (len(known), first, end))[0])
+        results = []
+        for examples, cosines in self.nearest_of_each([(terms[first:end], weights[first:end]) for _, first, end in known.values()], k):
+            votes = self.votes[examples] / (0.01 + np.maximum(2 - 2 * cosines, 0))
+            score = float((votes * self.labels[examples]).sum() / votes.sum()) if len(examples) else self.prior
+            results.append((score, [self.keys[e] for e in examples if self.labels[e]]))
+        return np.clip([results[i][0] for i in which], 0, 1), [results[i][1] for i in which]
 
 
 def sample_by_label(rows: DataFrame, per_label: int, label: str = "label") -> DataFrame:
@@ -142,14 +160,15 @@ def sample_by_label(rows: DataFrame, per_label: int, label: str = "label") -> Da
         F.col("hash") / 2.0**64 + 0.5 < share).drop("size_label", "size")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, n_terms: int = 2048, least_z: float = 6.0,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, least_z: float = 5.0,
                  text: str = "text", key: str = "doc_id", label: str = "toxic") -> BlockMaxIndex:
     """Index of labelled examples. ``labels`` has ``key`` and ``label`` (0 or 1) of the rows to learn from.
 
-    Examples are about ``per_label`` documents of each label, picked by a hash. The
-    vocabulary is made of at most ``n_terms`` terms that label 1 holds more often than
-    label 0 by at least ``least_z`` standard errors; their document frequencies are counted
-    over all of ``docs``. Null texts, keys and labels aren't learned from.
+    Examples are about ``per_label`` documents of each label, picked by a hash. All their
+    words are terms, weighted by inverse document frequency over all of ``docs``. What label 1
+    holds more often than label 0 by z standard errors, ``least_z`` or more, weighs 1 + z**2
+    times as much; word beginnings are terms where they stand out like that. Null texts, keys
+    and labels aren't learned from.
     """
     spark = docs.sparkSession
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)").distinct()
@@ -162,23 +181,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, n_te
         for batch in batches:
             sample, marks = batch.column(0).to_pylist(), batch.column(1).to_numpy()
             for first, end in ta.chunks(sample):
-                terms, owner, _ = text_terms(sample[first:end])
+                terms, owner, sizes = text_terms(sample[first:end])
+                whole = np.arange(len(terms)) < sizes.sum()
                 order = np.lexsort((owner, terms))
-                terms, owner = terms[order], owner[order]
+                terms, owner, whole = terms[order], owner[order], whole[order]
                 new = np.concatenate(([True], (np.diff(terms) != 0) | (np.diff(owner) != 0)))[: len(terms)]
                 distinct, at = np.unique(terms[new], return_inverse=True)
                 toxic = np.bincount(at, marks[first:end][owner[new]], len(distinct)).astype(np.int64)
                 clean = np.bincount(at, minlength=len(distinct)) - toxic
-                yield pa.RecordBatch.from_pydict({"term": distinct.view(np.int64), "clean": clean, "toxic": toxic})
+                word = np.bincount(np.searchsorted(distinct, terms), whole, len(distinct)) > 0
+                yield pa.RecordBatch.from_pydict({"term": distinct.view(np.int64), "clean": clean, "toxic": toxic, "word": word})
 
     sizes = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
     n_clean, n_toxic = max(sizes.get(0, 0), 1), max(sizes.get(1, 0), 1)
-    counted = examples.select("text", "label").mapInArrow(count_terms, "term bigint, clean bigint, toxic bigint")
-    counted = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = examples.select("text", "label").mapInArrow(count_terms, "term bigint, clean bigint, toxic bigint, word boolean")
+    counted = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.max("word").alias("word"))
     pooled = (F.col("clean") + F.col("toxic") + 1) / (n_clean + n_toxic + 2)
     z = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
-    best = counted.select("term", z.alias("z")).where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(n_terms)
-    chosen = np.sort(np.array([row["term"] for row in best.collect()], np.int64).view(np.uint64))
+    raised = F.when(z >= least_z, 1 + z * z).otherwise(1.0)
+    best = counted.select("term", "word", raised.alias("raised")).where("word or raised > 1").toArrow()
+    chosen = best.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(chosen)
+    chosen, factors = chosen[order], best.column("raised").to_numpy()[order]
     shared = spark.sparkContext.broadcast(chosen)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,15 +211,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, n_te
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for first, end in ta.chunks(rows):
-                counts[:-1] += np.bincount(vocabulary.vectors(rows[first:end])[1], minlength=len(counts))[:-1]
+                counts[:-1] += np.bincount(vocabulary.find(rows[first:end])[0] % len(counts), minlength=len(counts))[:-1]
             counts[-1] += len(rows)
-        yield pa.RecordBatch.from_pydict({"term": np.arange(len(counts)), "n": counts})
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"term": held, "n": counts[held]})
 
-    totals = texts.select("text").mapInArrow(frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    totals = texts.select("text").mapInArrow(frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(chosen) + 1)
-    for row in totals:
-        counts[row["term"]] = row["n"]
-    vocabulary = Vocabulary(chosen, np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1)
+    counts[totals.column("term").to_numpy()] = totals.column("n").to_numpy()
+    rarity = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
+    vocabulary = Vocabulary(chosen, rarity * factors, float(np.log(1 + counts[-1]) + 1))
     rows = examples.toArrow().sort_by([("key", "ascending"), ("text", "ascending"), ("label", "ascending")])
     return BlockMaxIndex(vocabulary, rows.column("text").to_pylist(), rows.column("key").to_pylist(), rows.column("label").to_numpy(), rows.column("votes").to_numpy())
 
