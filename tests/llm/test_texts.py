@@ -88,6 +88,15 @@ def test_personal_data_equals_the_patterns():
     assert (0, len(long_part), "ip") in find_spans(long_part)
 
 
+def test_long_secrets_are_found_to_their_end():
+    # Made-up secrets and logins.
+    for n in (6, 64, 65, 100, 1000, 100_000):
+        secret = ("k3Y_" * n)[:n]
+        assert redact(f'token = "{secret}" end') == 'token = "<ACCOUNT>" end'
+        assert redact(f"see https://{secret}:{secret}@host/x") == "see https://<LOGIN>@host/x"
+    assert redact("account: " + "AB12 " * 30 + "end") == "account: <ACCOUNT> end"
+
+
 def test_personal_data_is_counted_and_redacted(spark, odd_docs, no_docs):
     row = count_personal_data(keyed(spark, [ODD_TEXTS[-1]])).first()
     assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (1, 1, 1, 1)

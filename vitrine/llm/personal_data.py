@@ -23,8 +23,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"""(?: ?(?:no|number|id|nr)\b\.?)?\s{0,3}[:=#]\s{0,3}["']?([A-Za-z0-9](?:[A-Za-z0-9_-]| (?=[A-Z0-9]*[0-9])){5,63})""", re.IGNORECASE)
-LOGIN = re.compile(r"://([^\s/:@]{1,64}:[^\s/@]{1,128})@")
+IDENTIFIER = re.compile(r"""(?: ?(?:no|number|id|nr)\b\.?)?\s{0,3}[:=#]\s{0,3}["']?([A-Za-z0-9](?:[A-Za-z0-9_-]| (?=[A-Z0-9]*[0-9])){5,}+)""", re.IGNORECASE)
+LOGIN = re.compile(r"://([^\s/:@]++:[^\s/@]++)@")
 
 Span = tuple[int, int, str]  # start, end (exclusive), kind
 
