@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vitrine.llm.languages import fit_languages, identify_languages
-from vitrine.llm.mixing import draw_documents, mix_sources, rake
+from vitrine.llm.mixing import draw_documents, fit_topics, mix_sources, rake, word_vectors
 from vitrine.llm.quality_model import fit_quality, score_quality
 from vitrine.llm.toxicity import BlockMaxIndex, Vocabulary, fit_toxicity, score_toxicity, text_terms
 
@@ -98,6 +98,23 @@ def test_raking_meets_all_targets():
     assert chances.max() <= 1
 
 
+def test_topics_cover_all_documents(corpus):
+    rare = corpus.where("lang = 'aa'").limit(3).withColumn("lang", F.lit("rare"))
+    docs = corpus.union(rare)
+    model = fit_topics(docs, rounds=50, start_size=60)
+    rows = docs.select("text", "lang").collect()
+    vectors, languages = word_vectors([r.text for r in rows]), np.array([r.lang for r in rows])
+    assert set(model.means) == set(languages)
+    for name, mean in model.means.items():
+        assert np.allclose(mean, vectors[languages == name].mean(axis=0), atol=1e-6)
+    # The rounds end where each centroid is the mean of all documents that are nearest to it.
+    topics = model.assign([r.text for r in rows], languages.tolist())
+    centred = vectors - np.array([model.means[name] for name in languages])
+    for topic in np.unique(topics):
+        mean = centred[topics == topic].mean(axis=0)
+        assert np.allclose(mean / np.linalg.norm(mean), model.centroids[topic], atol=1e-4)
+
+
 def test_mixing_draws_towards_its_targets(corpus, odd_docs, no_docs):
     found = mix_sources(corpus, share=0.4, targets={"source": {"s0": 1, "s1": 1, "s2": 1, "s3": 1}})
     sums = {r.source: r.n for r in found.groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("n")).collect()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from vitrine.llm.languages import cluster, unit_rows
 from vitrine.llm.token_counts import encoder
 
 N_FEATURES = 256
+FINE = 2.0**30  # vectors are summed as whole multiples of 1 / FINE, so sums do not depend on the order of rows
 MAX_CELLS = 200_000  # combinations of source, language and topic that fit the driver
 
 
@@ -45,28 +46,78 @@ class TopicModel:
         return np.where(vectors.any(axis=1), topics, -1)
 
 
-def fit_topics(docs: DataFrame, n_topics: int = 6, sample_size: int = 5000, text: str = "text", language: str = "lang",
+def _sums_by_group(vectors: DataFrame, group: Callable[[np.ndarray, list], tuple[list, np.ndarray]], kind: str) -> dict:
+    """Number and mean of the vectors of each group, from partial sums of the tasks.
+
+    ``group`` turns vectors and their languages into groups and the vectors to sum.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            names, rows = group(_read_vectors(batch.column(1)), batch.column(0).to_pylist())
+            coded = pa.array(names).dictionary_encode(null_encoding="encode")
+            which, whole = coded.indices.to_numpy(), np.rint(rows * FINE).astype(np.int64)
+            for i, name in enumerate(coded.dictionary.to_pylist()):
+                own = which == i
+                sums[name] = sums.get(name, 0) + np.append(whole[own].sum(axis=0), own.sum())
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"name": pa.array([name] * len(total), pa.string() if kind == "string" else pa.int64()),
+                                              "feature": np.arange(len(total)), "total": total})
+
+    parts = vectors.select("language", "vector").mapInArrow(add, f"name {kind}, feature bigint, total bigint")
+    found: dict = {}
+    for row in parts.groupBy("name", "feature").agg(F.sum("total").alias("total")).collect():
+        found.setdefault(row["name"], np.zeros(N_FEATURES + 1))[row["feature"]] = row["total"]
+    return {name: (total[-1], total[:-1] / FINE / total[-1]) for name, total in found.items()}
+
+
+def _read_vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, N_FEATURES).astype(float)
+
+
+def fit_topics(docs: DataFrame, n_topics: int = 6, rounds: int = 10, start_size: int = 5000, text: str = "text", language: str = "lang",
                key: str = "doc_id") -> TopicModel:
-    """Cluster about ``sample_size`` documents, picked by a hash of key and text, into topics."""
+    """Cluster all documents into topics by k-means.
+
+    The means of the languages and every round cover all documents. Only the centroids that
+    the first round starts from come from about ``start_size`` documents, picked by a hash of
+    key and text.
+    """
     rows = docs.select(F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(key, text).alias("hash")).where("text is not null")
-    share = sample_size / max(rows.count(), 1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            vectors = [v.astype(np.float32).tobytes() for a, b in ta.chunks(texts) for v in word_vectors(texts[a:b])]
-            yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(0), pa.array(vectors, pa.binary())], ["hash", "language", "vector"])
-
-    picked = rows.where(F.col("hash") / 2.0**64 + 0.5 < share).mapInArrow(encode, "hash bigint, language string, vector binary")
-    table = picked.toArrow().sort_by([("hash", "ascending"), ("vector", "ascending")])
-    vectors = np.array([np.frombuffer(v, np.float32) for v in table.column("vector").to_pylist()], float).reshape(-1, N_FEATURES)
-    languages = np.array(table.column("language").to_pylist(), object)
-    full = vectors.any(axis=1)
-    vectors, languages = vectors[full], languages[full]
-    means = {name: vectors[languages == name].mean(axis=0) for name in set(languages.tolist())}
-    if not len(vectors):
+            found = [word_vectors(texts[a:b]).astype(np.float32) for a, b in ta.chunks(texts, max_texts=4096)]
+            vectors = pa.array([v.tobytes() if v.any() else None for part in found for v in part], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), vectors, batch.column(2)], ["language", "vector", "hash"])
+
+    vectors = stored(rows.mapInArrow(encode, "language string, vector binary, hash bigint").where("vector is not null"), "word_vectors")
+    means = {name: mean for name, (_, mean) in _sums_by_group(vectors, lambda rows, languages: (languages, rows), "string").items()}
+    if not means:
         return TopicModel(means, np.zeros((0, N_FEATURES)))
-    return TopicModel(means, cluster(vectors - np.array([means[name] for name in languages]), n_topics))
+
+    def centred(rows: np.ndarray, languages: list) -> np.ndarray:
+        return rows - np.array([means[name] for name in languages]).reshape(-1, N_FEATURES)
+
+    share = start_size / vectors.count()
+    first = vectors.where((F.col("hash") / 2.0**64 + 0.5 < share) | F.lit(share >= 1)).toArrow().sort_by([("hash", "ascending"), ("vector", "ascending")])
+    if not len(first):
+        first = vectors.orderBy("hash", "vector").limit(start_size).toArrow()
+    centroids = cluster(centred(_read_vectors(first.column("vector")), first.column("language").to_pylist()), n_topics)
+    for _ in range(rounds):
+
+        def nearest(rows: np.ndarray, languages: list) -> tuple[list, np.ndarray]:
+            rows = centred(rows, languages)
+            return (rows @ centroids.T).argmax(axis=1).tolist(), rows
+
+        before, centroids = centroids, centroids.copy()
+        for name, (_, mean) in _sums_by_group(vectors, nearest, "bigint").items():
+            centroids[name] = unit_rows(mean[None])[0]
+        if np.abs(centroids - before).max() < 1e-6:
+            break
+    return TopicModel(means, centroids)
 
 
 def with_topics(docs: DataFrame, topics: TopicModel, column: str = "topic", tokens: str | None = None, vocabulary_path: str | None = None,
