@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vitrine.llm.languages import fit_languages, identify_languages
-from vitrine.llm.mixing import draw_documents, fit_topics, mix_sources, rake, word_vectors
+from vitrine.llm.mixing import draw_chances, draw_documents, fit_topics, mix_sources, rake, word_vectors
 from vitrine.llm.quality_model import fit_quality, score_quality
 from vitrine.llm.toxicity import BlockMaxIndex, Vocabulary, fit_toxicity, score_toxicity, text_terms
 
@@ -98,6 +98,14 @@ def test_raking_meets_all_targets():
     assert chances.max() <= 1
 
 
+def test_as_much_is_drawn_as_the_targets_allow(spark):
+    measured = spark.createDataFrame([("a", 600), ("b", 300), ("c", 100), ("tiny", 1)], "source string, n_tokens long")
+    for targets, share in (({"a": 6, "b": 3, "c": 1}, 1), ({"a": 1, "b": 1, "c": 1}, 0.3), ({"a": 4, "b": 4, "c": 2}, 0.5), ({"a": 1, "b": 1, "tiny": 0.001}, 0.6)):
+        drawn = draw_chances(measured, targets={"source": targets}, margins=["source"]).join(measured, "source")
+        total = drawn.agg(F.sum(F.col("probability") * F.col("n_tokens"))).first()[0] / 1001
+        assert share * 0.98 <= total <= share * 1.05, targets  # the smallest limiting group may lack a hundredth of all
+
+
 def test_topics_cover_all_documents(corpus):
     rare = corpus.where("lang = 'aa'").limit(3).withColumn("lang", F.lit("rare"))
     docs = corpus.union(rare)

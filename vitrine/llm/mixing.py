@@ -170,11 +170,36 @@ def rake(tokens: np.ndarray, margins: Sequence[np.ndarray], targets: Sequence[np
     return chances
 
 
-def draw_chances(measured: DataFrame, share: float = 0.5, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
+def largest_share(miss: Callable[[float], float], slack: float = 0.01) -> float:
+    """Largest share of all tokens that can be drawn while the targets are met, to within a hundredth.
+
+    ``miss`` tells which part of the wanted tokens groups can't give at a share. ``slack``
+    of it is allowed, so that a group with hardly any tokens is drawn whole instead of
+    holding back all others. Where targets contradict each other, the miss that even the
+    smallest draw has is allowed as well.
+    """
+    allowed = miss(1e-6) + slack
+    if miss(1.0) <= allowed:
+        return 1.0
+    low, high = 1e-6, 1.0
+    while high - low > 0.01 * high:
+        middle = (low + high) / 2
+        low, high = (middle, high) if miss(middle) <= allowed else (low, middle)
+    return low
+
+
+def missed(tokens: np.ndarray, margins: Sequence[np.ndarray], targets: Sequence[np.ndarray], share: float) -> float:
+    """Part of the wanted tokens that groups can't give when ``share`` is drawn, in the worst margin."""
+    drawn, wanted = tokens * rake(tokens, margins, targets, share), share * tokens.sum()
+    return max(np.maximum(wanted * target - np.bincount(groups, drawn, len(target)), 0).sum() for groups, target in zip(margins, targets)) / max(wanted, 1e-300)
+
+
+def draw_chances(measured: DataFrame, share: float | None = None, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
                  margins: Sequence[str] = ("source", "lang", "topic"), tokens: str = "n_tokens") -> DataFrame:
     """Draw probability of every combination of ``margins``: these columns and ``probability``.
 
-    ``targets`` may give shares by value for a margin; a margin without them gets each
+    About ``share`` of all tokens is drawn; without it, as many as the targets allow (see
+    ``largest_share``). ``targets`` may give shares by value for a margin; a margin without them gets each
     value's share of tokens to ``power``. Tokens are summed per combination on the
     executors; more than ``MAX_CELLS`` combinations raise an error, since a column with so many values is
     no label to mix by.
@@ -194,6 +219,8 @@ def draw_chances(measured: DataFrame, share: float = 0.5, power: float = 0.7, ta
         else:
             given = np.array([float(wanted.get(value, 0)) for value in coded.dictionary.to_pylist()])
             shares.append(given / max(given.sum(), 1e-300))
+    if share is None:
+        share = largest_share(lambda tried: missed(counts, groups, shares, tried))
     chances = rake(counts, groups, shares, share)
     result = cells.select(list(margins)).append_column("probability", pa.array(chances))
     schema = measured.select(*margins, F.lit(0.0).alias("probability")).schema
@@ -218,12 +245,12 @@ def _measured(docs: DataFrame, topics: TopicModel, vocabulary_path: str | None,
     return stored(with_topics(rows, topics, tokens="n_tokens", vocabulary_path=vocabulary_path).drop("text"), "measured")
 
 
-def mix_sources(docs: DataFrame, share: float = 0.5, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
+def mix_sources(docs: DataFrame, share: float | None = None, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
                 vocabulary_path: str | None = None, text: str = "text", source: str = "source", language: str = "lang", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, source, lang, topic, n_tokens, its draw probability and ``kept``.
 
-    Tokens are raked to target shares of sources, languages and topics at once (see
-    ``draw_chances``), then every document is drawn on its own by a hash of key and text, so
+    Tokens are raked to target shares of sources, languages and topics at once, and as many
+    are drawn as these allow unless ``share`` is given (see ``draw_chances``). Then every document is drawn on its own by a hash of key and text, so
     the drawn tokens meet all three targets in expectation and a rerun draws the same
     documents; repeated rows share their fate. Dividing by the probability gives unbiased
     totals. Null sources and languages are groups of their own, null and empty texts have no
@@ -235,7 +262,7 @@ def mix_sources(docs: DataFrame, share: float = 0.5, power: float = 0.7, targets
     return drawn.select(F.col("key").alias(key), "source", "lang", "topic", "n_tokens", "probability", "kept")
 
 
-def draw_documents(docs: DataFrame, share: float = 0.5, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
+def draw_documents(docs: DataFrame, share: float | None = None, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
                    vocabulary_path: str | None = None, text: str = "text", source: str = "source", language: str = "lang", key: str = "doc_id") -> DataFrame:
     """The documents that ``mix_sources`` keeps, with all their columns and without a shuffle of texts."""
     topics = fit_topics(docs, text=text, language=language, key=key)
