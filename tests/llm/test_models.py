@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from vitrine.llm import mixing
 from vitrine.llm.languages import fit_languages, identify_languages
 from vitrine.llm.mixing import draw_chances, draw_documents, fit_topics, mix_sources, rake, word_vectors
 from vitrine.llm.quality_model import fit_quality, score_quality
@@ -106,6 +107,18 @@ def test_as_much_is_drawn_as_the_targets_allow(spark):
         assert share * 0.98 <= total <= share * 1.05, targets  # the smallest limiting group may lack a hundredth of all
 
 
+def test_many_combinations_are_raked_alike(spark, monkeypatch):
+    dice = random.Random(6)
+    rows = [(s, lang, dice.randint(1, 1000)) for s in ("a", "b", "c", None) for lang in ("x", "y", "z")]
+    measured = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
+    found = []
+    for limit in (12, 11):
+        monkeypatch.setattr(mixing, "MAX_CELLS", limit)
+        chances = draw_chances(measured, 0.4, targets={"lang": {"x": 1, "y": 1, "z": 2}}, margins=["source", "lang"])
+        found.append({(r.source, r.lang): r.probability for r in chances.collect()})
+    assert found[1] == pytest.approx(found[0], abs=1e-3) and len(found[0]) == 12
+
+
 def test_topics_cover_all_documents(corpus):
     rare = corpus.where("lang = 'aa'").limit(3).withColumn("lang", F.lit("rare"))
     docs = corpus.union(rare)

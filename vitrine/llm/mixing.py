@@ -18,7 +18,7 @@ from vitrine.llm.token_counts import encoder
 
 N_FEATURES = 256
 FINE = 2.0**30  # vectors are summed as whole multiples of 1 / FINE, so sums do not depend on the order of rows
-MAX_CELLS = 200_000  # combinations of source, language and topic that fit the driver
+MAX_CELLS = 200_000  # combinations of source, language and topic that are raked on the driver
 
 
 def word_vectors(texts: Sequence[str | None]) -> np.ndarray:
@@ -194,6 +194,51 @@ def missed(tokens: np.ndarray, margins: Sequence[np.ndarray], targets: Sequence[
     return max(np.maximum(wanted * target - np.bincount(groups, drawn, len(target)), 0).sum() for groups, target in zip(margins, targets)) / max(wanted, 1e-300)
 
 
+def _rake_table(cells: DataFrame, share: float | None, power: float, targets: Mapping[str, Mapping], margins: Sequence[str],
+                passes: int = 200, tolerance: float = 1e-4) -> DataFrame:
+    """``rake`` and ``largest_share`` for a table of combinations of any size, which stays on the executors."""
+    spark, total = cells.sparkSession, cells.agg(F.sum("tokens")).first()[0] or 0.0
+    names = [f"group_{i}" for i in range(len(margins))]
+    cells = cells.toDF(*names, "tokens")
+    goals = []
+    for name, margin in zip(names, margins):
+        sums = cells.groupBy(name).agg(F.sum("tokens").alias("goal"))
+        if margin in targets:
+            given = spark.createDataFrame([(value, float(goal)) for value, goal in targets[margin].items()],
+                                          cells.select(F.col(name).alias("value"), F.lit(0.0).alias("given")).schema)
+            sums = sums.join(given, F.col(name).eqNullSafe(F.col("value")), "left").select(name, F.coalesce("given", F.lit(0.0)).alias("goal"))
+        else:
+            sums = sums.withColumn("goal", F.pow("goal", F.lit(power)))
+        whole = sums.agg(F.sum("goal")).first()[0] or 1.0
+        goals.append(stored(sums.select(F.col(name).alias("value"), (F.col("goal") / whole).alias("goal")), "targets"))
+
+    def compared(rows: DataFrame, name: str, goal: DataFrame) -> DataFrame:
+        drawn = rows.groupBy(name).agg(F.sum(F.col("tokens") * F.col("chance")).alias("drawn"))
+        return drawn.join(goal, F.col(name).eqNullSafe(F.col("value"))).select("value", "drawn", "goal")
+
+    def raked(part: float) -> DataFrame:
+        rows = cells.withColumn("chance", F.lit(float(part)))
+        for _ in range(passes):
+            rows = rows.withColumn("before", F.col("chance"))
+            for name, goal in zip(names, goals):
+                factor = part * total * F.col("goal") / F.when(F.col("drawn") > 0, F.col("drawn")).otherwise(1.0)
+                factors = compared(rows, name, goal).select("value", factor.alias("factor"))
+                rows = rows.join(factors, F.col(name).eqNullSafe(F.col("value")))
+                rows = stored(rows.withColumn("chance", F.least(F.col("chance") * F.col("factor"), F.lit(1.0))).drop("value", "factor"), "raked")
+            change = rows.agg(F.max(F.abs(F.col("chance") - F.col("before")))).first()[0]
+            rows = rows.drop("before")
+            if change < tolerance * part:
+                break
+        return rows
+
+    def miss(part: float) -> float:
+        rows, wanted = raked(part), max(part * total, 1e-300)
+        lacking = F.sum(F.greatest(wanted * F.col("goal") - F.col("drawn"), F.lit(0.0)))
+        return max(compared(rows, name, goal).agg(lacking).first()[0] for name, goal in zip(names, goals)) / wanted
+
+    return raked(largest_share(miss) if share is None else share).select(*names, "chance").toDF(*margins, "probability")
+
+
 def draw_chances(measured: DataFrame, share: float | None = None, power: float = 0.7, targets: Mapping[str, Mapping] | None = None,
                  margins: Sequence[str] = ("source", "lang", "topic"), tokens: str = "n_tokens") -> DataFrame:
     """Draw probability of every combination of ``margins``: these columns and ``probability``.
@@ -201,13 +246,12 @@ def draw_chances(measured: DataFrame, share: float | None = None, power: float =
     About ``share`` of all tokens is drawn; without it, as many as the targets allow (see
     ``largest_share``). ``targets`` may give shares by value for a margin; a margin without them gets each
     value's share of tokens to ``power``. Tokens are summed per combination on the
-    executors; more than ``MAX_CELLS`` combinations raise an error, since a column with so many values is
-    no label to mix by.
+    executors; more than ``MAX_CELLS`` combinations are raked there as well.
     """
-    cells = measured.groupBy(*margins).agg(F.sum(tokens).alias("tokens")).limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} combinations of {', '.join(margins)}")
-    cells = cells.sort_by([(name, "ascending") for name in margins])
+    table = stored(measured.groupBy(*margins).agg(F.sum(tokens).cast("double").alias("tokens")), "cells")
+    if table.count() > MAX_CELLS:
+        return _rake_table(table, share, power, targets or {}, margins)
+    cells = table.toArrow().sort_by([(name, "ascending") for name in margins])
     counts = np.array(cells.column("tokens").to_pylist(), float)
     groups, shares = [], []
     for name in margins:
@@ -228,13 +272,10 @@ def draw_chances(measured: DataFrame, share: float | None = None, power: float =
 
 
 def _with_chance(rows: DataFrame, chances: DataFrame, columns: Sequence[str], luck: str, to: str) -> DataFrame:
-    """``rows`` with the probability of their combination as ``to``, and ``luck`` turned into whether it was drawn.
-
-    The table of combinations has a checked size, so it is sent to all executors.
-    """
+    """``rows`` with the probability of their combination as ``to``, and ``luck`` turned into whether it was drawn."""
     named = chances.toDF(*(f"vitrine_cell_{i}" for i in range(len(columns))), "vitrine_chance")
     same = [F.col(name).eqNullSafe(F.col(f"vitrine_cell_{i}")) for i, name in enumerate(columns)]
-    joined = rows.join(F.broadcast(named), same)
+    joined = rows.join(F.broadcast(named) if chances.count() <= MAX_CELLS else named, same)
     drawn = F.col(luck) / 2.0**64 + 0.5 < F.col("vitrine_chance")
     return joined.withColumns({to: F.col("vitrine_chance"), luck: drawn}).drop(*named.columns)
 
