@@ -58,6 +58,17 @@ def test_packing_holds_every_token_once(spark, prose, odd_docs, no_docs):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_copies_of_a_row_are_packed_in_many_groups(spark, prose):
+    rows = [(-1, prose(40, 1))] * 700 + [(None, None)] * 900 + [(i, prose(40, i)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [sorted((r.sequence_id, r.offset, r.doc_id or 0, r.start, r.length) for r in pack_documents(docs.repartition(n), group_bytes=10_000).collect()) for n in (2, 5)]
+    assert found[0] == found[1]
+    sizes = Counter()
+    for sequence, _, _, start, _ in found[0]:
+        sizes[sequence >> 32] += start == 0
+    assert sum(sizes.values()) == len(rows) and max(sizes.values()) < 3 * len(rows) / len(sizes)
+
+
 def test_packing_leaves_no_gaps():
     dice = random.Random(5)
     bins = pack_lengths([dice.randint(1, 3000) for _ in range(500)], 1024)

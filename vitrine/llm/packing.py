@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from vitrine.llm.byte_pairs import read_vocabulary, tokenizer_file
+from vitrine.llm.components import stored
 from vitrine.llm.token_counts import encoder
 
+ROW_BYTES = 16  # that a row counts besides its text
+RUN = 100  # copies of a row that one task writes out in a row
+
 Piece = tuple[int, int, int]  # document, start, length
 
 
@@ -91,6 +95,32 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[Piece]]:
     return full + fill_gaps(first_fit_decreasing(rests, capacity), capacity)
 
 
+def deal_rows(docs: DataFrame, group_bytes: int, text: str, key: str) -> DataFrame:
+    """``group``, ``key`` and ``text`` of all rows, dealt by hash into groups of about ``group_bytes``.
+
+    Rows that repeat so often that they would fill half a group are counted, and the copies
+    dealt one by one by their number, so a rerun gives the same groups.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("hash"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    sums = rows.groupBy("hash").agg(F.count("*").alias("n"), F.sum(size).alias("bytes"))
+    sums = stored(sums.groupBy(F.when((F.col("n") > 1) & (F.col("bytes") > group_bytes / 2), F.col("hash")).alias("hash")).agg(F.sum("bytes").alias("bytes")), "repeated")
+    groups = max(1, math.ceil((sums.agg(F.sum("bytes")).first()[0] or 0) / group_bytes))
+    # At most two for each group.
+    often = F.broadcast(sums.where("hash is not null").select("hash"))
+    dealt = [F.pmod("hash", F.lit(groups)).alias("group"), "key", "text"]
+    if sums.where("hash is not null").isEmpty():
+        return rows.select(*dealt)
+    single = rows.join(often, "hash", "left_anti").select(*dealt)
+    counted = rows.join(often, "hash", "left_semi").groupBy("hash", "key", "text").agg(F.count("*").alias("n"))
+    # Runs of copy numbers go to many tasks before the rows are written out.
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(RUN).cast("long"))))
+    runs = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "hash", "first")
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + RUN, F.col("n")) - 1)))
+    return single.union(copies.select(F.pmod(F.xxhash64("hash", "copy"), F.lit(groups)).alias("group"), "key", "text"))
+
+
 def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = 1024, end_id: int = 0,
                    group_bytes: int = 2_000_000, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Token ids of all documents, packed into sequences of at most ``capacity`` tokens.
@@ -109,9 +139,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, capacity
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path or tokenizer_file()))
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(1, math.ceil(total / group_bytes))
-    rows = docs.select(F.pmod(F.xxhash64(key, text), F.lit(groups)).alias("group"), F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = deal_rows(docs, group_bytes, text, key)
     longs = ["start", "length", "doc_tokens", "sequence_id", "offset"]
     schema = StructType([rows.schema["key"], StructField("token_ids", BinaryType()), *(StructField(name, LongType()) for name in longs)])
 
