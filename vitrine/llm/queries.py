@@ -6,9 +6,12 @@ toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.centroids import cluster_vectors
 from vitrine.llm.languages import fit_languages, fold, identify_languages
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.near_duplicates import group_near_duplicates
@@ -89,3 +92,14 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     labels = _table(spark, source_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
     return _judged(score_toxicity(docs, fit_toxicity(docs, labels)), 5, 0)
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every embedding, with its spread and a digest of its centroid."""
+    rows, centroids = cluster_vectors(_table(spark, source_dir, "embeddings"))
+    spread = {row["cluster"]: row["spread"] for row in rows.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    total = sum(spread.values())
+    named = [(i, spread.get(i, 0), total, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    about = spark.createDataFrame(named, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # One row per centroid.
+    return rows.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
