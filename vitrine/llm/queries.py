@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.centroids import cluster_vectors
 from vitrine.llm.languages import fit_languages, fold, identify_languages
+from vitrine.llm.manifest import build_manifest, check_rows, row_digest
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.near_duplicates import group_near_duplicates
 from vitrine.llm.near_vectors import link_vectors
@@ -103,3 +104,13 @@ def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     about = spark.createDataFrame(named, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     # One row per centroid.
     return rows.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proof of every document; in a fifth of them upper-case letters are changed, which the check must notice."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = row_digest([*columns[:-1], F.translate("text", letters, letters.lower())])
+    presented = F.when(fold(F.col("doc_id"), 5) == 0, changed).otherwise(row_digest(columns))
+    checked = check_rows(build_manifest(_table(spark, source_dir, "documents"), columns, presented=presented))
+    return checked.withColumnRenamed("key", "doc_id")
