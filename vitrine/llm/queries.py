@@ -21,6 +21,7 @@ from vitrine.llm.packing import pack_documents
 from vitrine.llm.personal_data import count_personal_data
 from vitrine.llm.quality_model import fit_quality, score_quality
 from vitrine.llm.quality_rules import apply_rules
+from vitrine.llm.repeated_passages import remove_repeats
 from vitrine.llm.token_counts import count_tokens
 from vitrine.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -114,3 +115,10 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     presented = F.when(fold(F.col("doc_id"), 5) == 0, changed).otherwise(row_digest(columns))
     checked = check_rows(build_manifest(_table(spark, source_dir, "documents"), columns, presented=presented))
     return checked.withColumnRenamed("key", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of every document that are left once strings of 400 bytes that occur again are removed."""
+    found = remove_repeats(_table(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
