@@ -1,6 +1,6 @@
 """Byte strings that occur more than once in a corpus, found by merging Burrows-Wheeler transforms.
 
-Only windows that share their anchor (the 32 bytes in them with the smallest hash) can be equal.
+Only windows that share their anchor (the 128 bytes in them with the smallest hash) can be equal.
 So stretches of text around anchors that occur once are left out, and the rest is dealt by
 anchor into buckets. A bucket is cut into shards; each is sorted on its own, and the
 transforms of the shards are then merged without sorting their suffixes again.
@@ -9,7 +9,6 @@ transforms of the shards are then merged without sorting their suffixes again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import text_arrays as ta
 from vitrine.llm.components import stored
 
-ANCHOR = 32  # bytes
+ANCHOR = 128  # bytes
 STEP = 100  # bytes of one symbol of the transforms
 PIECE = 1 << 20  # bytes of a long text handled at once
 SHARD = 1 << 17  # bytes sorted at once
@@ -146,80 +145,93 @@ def _spans(starts: np.ndarray, length: int) -> list[dict[str, int]]:
 
 
 SPANS = "array<struct<start: long, end: long>>"
+SPAN_LISTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+STRETCH = ["anchor", "digest"]  # name a stretch: the windows in a row with one anchor
 
 
-def _stretches(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """Stretches of distinct texts whose anchor occurs again: copy, start, n, anchor, digest and bytes."""
-    rows = docs.where(F.octet_length(text) >= length).select(F.unhex(F.md5(text)).alias("copy"), F.col(key).alias("key"), F.col(text).alias("text"))
+def _places(rows: DataFrame, length: int) -> DataFrame:
+    """Where stretches lie whose anchor occurs again: copy, first_key, n, anchor, digest, start and end.
 
+    ``rows`` has the copy, key and text of each document; copies are taken as one text that counts n times.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for value in batch.column(2):
-                anchors, uses = np.unique(anchored_runs(value.as_py().encode(), length)[2], return_counts=True)
-                found.append(np.repeat(anchors, np.minimum(uses, 2)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], ["copy", "key", "anchors"])
-
-    schema = rows.select("copy", "key", F.expr("array(0L) as anchors")).schema
-    texts = stored(rows.mapInArrow(find, schema), "anchors").groupBy("copy").agg(F.min("key").alias("first_key"), F.count("*").alias("n"), F.any_value("anchors").alias("anchors"))
-    anchors = texts.select("copy", "first_key", "n", F.explode("anchors").alias("anchor"))
-    common = anchors.groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor")
-    wanted = anchors.join(common, "anchor").groupBy("copy", "first_key", "n").agg(F.collect_set("anchor").alias("anchors"))
+                data = value.as_py().encode()
+                first, last, anchors = anchored_runs(data, length)
+                digests = ta.range_hashes(_byte_values()[np.frombuffer(data, np.uint8)], first, last + length).view(np.int64)
+                found.append((anchors, digests, first, last + length))
+            ends = pa.array(np.cumsum([0] + [len(f[0]) for f in found]), pa.int32())
+            columns = [pa.array(np.concatenate(part)) for part in zip(*found)] if found else [pa.array([], pa.int64())] * 4
+            stretches = pa.StructArray.from_arrays(columns, [*STRETCH, "start", "end"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.ListArray.from_arrays(ends, stretches)], ["copy", "key", "stretches"])
+
+    schema = rows.select("copy", "key", F.expr("array(struct(0L as anchor, 0L as digest, 0L as start, 0L as end)) as stretches")).schema
+    texts = rows.mapInArrow(find, schema).groupBy("copy").agg(F.min("key").alias("first_key"), F.count("*").alias("n"), F.any_value("stretches").alias("stretches"))
+    places = stored(texts, "stretches").select("copy", "first_key", "n", F.inline("stretches"))
+    common = places.groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor")
+    return stored(places.join(common, "anchor"), "places")
+
+
+def _stretches(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Each different stretch once, with its bytes, its number of uses and its bucket, which is null for hot anchors."""
+    each = places.groupBy(*STRETCH).agg(F.sum("n").alias("n"), F.min(F.struct("copy", "first_key", "start", "end")).alias("at"))
+    each = stored(each.select("*", (F.col("at.end") - F.col("at.start")).alias("size")), "stretches")
+    buckets = 1 + (each.agg(F.sum("size")).first()[0] or 0) // BUCKET
+    hot = each.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > HOT)
+    each = each.join(hot, "anchor", "left").withColumn("bucket", F.when(F.col("bytes").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(buckets))))
+    wanted = each.groupBy(F.col("at.copy").alias("own"), F.col("at.first_key").alias("first_key")).agg(
+        F.collect_list(F.struct(*STRETCH, "n", "bucket", "at.start", "at.end")).alias("wanted"))
     # Joined on the key as well, so that the copies of a frequent text are spread over tasks.
-    wanted = wanted.withColumnRenamed("copy", "own")
-    rows = rows.join(wanted, (F.col("copy") == F.col("own")) & F.col("key").eqNullSafe(F.col("first_key"))).select("copy", "n", "text", "anchors").dropDuplicates(["copy"])
+    rows = rows.join(wanted, (F.col("copy") == F.col("own")) & F.col("key").eqNullSafe(F.col("first_key"))).select("text", "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for copy, n, value, anchors in zip(*batch.columns):
-                data, wanted_, seen, out = value.as_py().encode(), np.array(anchors.as_py()), set(), []
-                first, last, own = anchored_runs(data, length)
-                for i in np.flatnonzero(np.isin(own, wanted_)).tolist():
-                    stretch = data[first[i]: last[i] + length]
-                    digest = md5(stretch, usedforsecurity=False).digest()
-                    # One text sends equal stretches once.
-                    out.append((copy.as_py(), int(first[i]), n.as_py(), int(own[i]), digest, None if digest in seen else stretch))
-                    seen.add(digest)
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
-
-    names = ["copy", "start", "n", "anchor", "digest", "stretch"]
-    kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return stored(rows.mapInArrow(cut, "copy binary, start long, n long, anchor long, digest binary, stretch binary"), "stretches")
+            for i in range(0, len(batch), 64):
+                part = batch.slice(i, 64)
+                stretches = []
+                for value, own in zip(*part.columns):
+                    data = value.as_py().encode()
+                    stretches += [data[s["start"]: s["end"]] for s in own.as_py()]
+                about = part.column(1).flatten()
+                yield pa.RecordBatch.from_arrays([*[about.field(c) for c in names[:-1]], pa.array(stretches, pa.binary())], names)
+
+    names = [*STRETCH, "n", "bucket", "stretch"]
+    return stored(rows.mapInArrow(cut, "anchor long, digest long, n long, bucket long, stretch binary"), "stretches")
 
 
 def _repeats_in_buckets(stretches: DataFrame, length: int) -> DataFrame:
-    """Spans (digest, spans) of stretches that hold repeated strings, each bucket merged in one task."""
+    """Spans (anchor, digest, spans) of repeated strings in stretches, each bucket merged in one task."""
     def merge(table: pa.Table) -> pa.Table:
         texts = table.column("stretch").to_pylist()
         found = [_spans(starts, length) for starts in repeated_starts(texts, table.column("n").to_numpy(), length)]
-        return pa.table({"digest": table.column("digest"), "spans": pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
+        return pa.table({**{c: table.column(c) for c in STRETCH}, "spans": pa.array(found, SPAN_LISTS)})
 
-    return stretches.groupBy("bucket").applyInArrow(merge, f"digest binary, spans {SPANS}").where("size(spans) > 0")
+    # Rows repeated exactly send their stretches more than once.
+    once = stretches.repartition("bucket").dropDuplicates(["bucket", *STRETCH])
+    return once.groupBy("bucket").applyInArrow(merge, f"anchor long, digest long, spans {SPANS}").where("size(spans) > 0")
 
 
 def _repeats_by_window(stretches: DataFrame, length: int) -> DataFrame:
     """The same for anchors with too many different stretches for one task: equal windows meet by their digest."""
-    windows = stretches.select("digest", "n", "stretch", F.expr(f"explode(sequence(0L, length(stretch) - {length}L))").alias("start"))
-    windows = windows.select("digest", "n", "start", F.unhex(F.md5(F.expr(f"substring(stretch, cast(start + 1 as int), {length})"))).alias("window"))
+    windows = stretches.dropDuplicates(STRETCH).select(*STRETCH, "n", "stretch", F.expr(f"explode(sequence(0L, length(stretch) - {length}L))").alias("start"))
+    windows = windows.select(*STRETCH, "n", "start", F.unhex(F.md5(F.expr(f"substring(stretch, cast(start + 1 as int), {length})"))).alias("window"))
     common = windows.groupBy("window").agg(F.sum("n").alias("uses")).where("uses > 1").select("window")
     span = F.struct("start", (F.col("start") + length).alias("end"))
-    return windows.join(common, "window").groupBy("digest").agg(F.collect_list(span).alias("spans"))
+    return windows.join(common, "window").groupBy(*STRETCH).agg(F.collect_list(span).alias("spans"))
 
 
 def find_repeats(docs: DataFrame, length: int = 400, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Spans of the distinct texts of ``docs`` that hold repeated strings: ``copy`` (the text's MD5) and ``spans``."""
-    if length % STEP:
-        raise ValueError(f"length must be a multiple of {STEP}")
-    places = _stretches(docs, key, text, length)
-    each = places.groupBy("digest").agg(F.any_value("anchor").alias("anchor"), F.sum("n").alias("n"), F.any_value("stretch", F.lit(True)).alias("stretch"))
-    each = stored(each, "stretches")
-    sizes = each.groupBy("anchor").agg(F.sum(F.length("stretch")).alias("bytes"))
-    buckets = 1 + (each.agg(F.sum(F.length("stretch"))).first()[0] or 0) // BUCKET
-    each = each.join(sizes, "anchor").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-    found = _repeats_in_buckets(each.where(F.col("bytes") <= HOT), length).union(_repeats_by_window(each.where(F.col("bytes") > HOT), length))
+    if length % STEP or length < ANCHOR:
+        raise ValueError(f"length must be a multiple of {STEP} and at least {ANCHOR}")
+    rows = docs.where(F.octet_length(text) >= length).select(F.unhex(F.md5(text)).alias("copy"), F.col(key).alias("key"), F.col(text).alias("text"))
+    places = _places(rows, length)
+    stretches = _stretches(rows, places)
+    found = _repeats_in_buckets(stretches.where("bucket is not null"), length).union(_repeats_by_window(stretches.where("bucket is null"), length))
     shifted = F.expr("transform(spans, s -> struct(start + s.start as start, start + s.end as end))")
-    return places.select("copy", "start", "digest").join(found, "digest").groupBy("copy").agg(F.flatten(F.collect_list(shifted)).alias("spans"))
+    return places.select("copy", "start", *STRETCH).join(found, STRETCH).groupBy("copy").agg(F.flatten(F.collect_list(shifted)).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -253,8 +265,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", key:
                 sizes.append(len(data))
                 spans.append(own)
                 kept.append(b"".join([*left, data[at:]]))
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())], schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, SPAN_LISTS), pa.array(kept, pa.binary())], schema.names)
 
     schema = rows.select(F.col("key").alias(key), F.expr("0L as n_bytes"), F.expr(f"cast(null as {SPANS}) as spans"), F.expr("cast(null as binary) as kept")).schema
     return rows.mapInArrow(remove, schema)
