@@ -149,6 +149,16 @@ SPAN_LISTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 STRETCH = ["anchor", "digest"]  # name a stretch: the windows in a row with one anchor
 
 
+def _joined(places: DataFrame, others: DataFrame, names: list[str]) -> DataFrame:
+    """``places`` joined with a stored table that has each key once and its number of ``uses``.
+
+    The most used keys, at most 1000, are broadcast, so no task has to hold all places of one of them.
+    """
+    most = F.broadcast(others.orderBy(F.desc("uses"), *names).limit(1000))
+    rest = places.join(most.select(*names), names, "left_anti").join(others, names)
+    return places.join(most, names).unionByName(rest)
+
+
 def _places(rows: DataFrame, length: int) -> DataFrame:
     """Where stretches lie whose anchor occurs again: copy, first_key, n, anchor, digest, start and end.
 
@@ -170,8 +180,8 @@ def _places(rows: DataFrame, length: int) -> DataFrame:
     schema = rows.select("copy", "key", F.expr("array(struct(0L as anchor, 0L as digest, 0L as start, 0L as end)) as stretches")).schema
     texts = rows.mapInArrow(find, schema).groupBy("copy").agg(F.min("key").alias("first_key"), F.count("*").alias("n"), F.any_value("stretches").alias("stretches"))
     places = stored(texts, "stretches").select("copy", "first_key", "n", F.inline("stretches"))
-    common = places.groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor")
-    return stored(places.join(common, "anchor"), "places")
+    common = stored(places.groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1"), "anchors")
+    return stored(_joined(places, common, ["anchor"]).drop("uses"), "places")
 
 
 def _stretches(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -202,15 +212,15 @@ def _stretches(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _repeats_in_buckets(stretches: DataFrame, length: int) -> DataFrame:
-    """Spans (anchor, digest, spans) of repeated strings in stretches, each bucket merged in one task."""
+    """Spans (anchor, digest, uses, spans) of repeated strings in stretches, each bucket merged in one task."""
     def merge(table: pa.Table) -> pa.Table:
         texts = table.column("stretch").to_pylist()
         found = [_spans(starts, length) for starts in repeated_starts(texts, table.column("n").to_numpy(), length)]
-        return pa.table({**{c: table.column(c) for c in STRETCH}, "spans": pa.array(found, SPAN_LISTS)})
+        return pa.table({**{c: table.column(c) for c in STRETCH}, "uses": table.column("n"), "spans": pa.array(found, SPAN_LISTS)})
 
     # Rows repeated exactly send their stretches more than once.
     once = stretches.repartition("bucket").dropDuplicates(["bucket", *STRETCH])
-    return once.groupBy("bucket").applyInArrow(merge, f"anchor long, digest long, spans {SPANS}").where("size(spans) > 0")
+    return once.groupBy("bucket").applyInArrow(merge, f"anchor long, digest long, uses long, spans {SPANS}").where("size(spans) > 0")
 
 
 def _repeats_by_window(stretches: DataFrame, length: int) -> DataFrame:
@@ -219,7 +229,7 @@ def _repeats_by_window(stretches: DataFrame, length: int) -> DataFrame:
     windows = windows.select(*STRETCH, "n", "start", F.unhex(F.md5(F.expr(f"substring(stretch, cast(start + 1 as int), {length})"))).alias("window"))
     common = windows.groupBy("window").agg(F.sum("n").alias("uses")).where("uses > 1").select("window")
     span = F.struct("start", (F.col("start") + length).alias("end"))
-    return windows.join(common, "window").groupBy(*STRETCH).agg(F.collect_list(span).alias("spans"))
+    return windows.join(common, "window").groupBy(*STRETCH).agg(F.max("n").alias("uses"), F.collect_list(span).alias("spans"))
 
 
 def find_repeats(docs: DataFrame, length: int = 400, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -230,8 +240,9 @@ def find_repeats(docs: DataFrame, length: int = 400, text: str = "text", key: st
     places = _places(rows, length)
     stretches = _stretches(rows, places)
     found = _repeats_in_buckets(stretches.where("bucket is not null"), length).union(_repeats_by_window(stretches.where("bucket is null"), length))
+    found = stored(found, "repeats")
     shifted = F.expr("transform(spans, s -> struct(start + s.start as start, start + s.end as end))")
-    return places.select("copy", "start", *STRETCH).join(found, STRETCH).groupBy("copy").agg(F.flatten(F.collect_list(shifted)).alias("spans"))
+    return _joined(places.select("copy", "start", *STRETCH), found, STRETCH).groupBy("copy").agg(F.flatten(F.collect_list(shifted)).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", key: str = "doc_id") -> DataFrame:
