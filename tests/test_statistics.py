@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def test_describe_known_answer(spark):
     assert (r["q25"], r["median"], r["q75"]) == (1.75, 2.5, 3.25)
 
 
+def test_describe_of_distinct_and_missing_values(spark):
+    rng = random.Random(9)
+    rows = [(rng.randint(-10**6, 10**6) / 100, None if i % 4 else i, None) for i in range(1001)] + [(9e9, 5, None)]
+    df = spark.createDataFrame(rows, "x double, y long, z double").repartition(6)
+    for r, values in zip(pr.describe(df, ["x", "y", "z"]).collect(), zip(*rows)):
+        known = [v for v in values if v is not None]
+        assert r["count"] == len(known)
+        if known:
+            expected = [np.mean(known), np.std(known, ddof=1), *np.percentile(known, [0, 25, 50, 75, 100])]
+            assert tuple(r)[2:] == pytest.approx(expected, abs=0.006)
+        else:
+            assert tuple(r)[2:] == (None,) * 7
+    assert pr.describe(df.limit(1), ["x"]).first()["std"] is None
+
+
 def test_ztest_interval_effect_and_revenue(spark):
     summary = ex.arm_summary(arm_rows(spark, (900, 1000), (430, 500), extra_rows=800))
     z = ex.two_proportion_ztest(summary).first()
@@ -97,7 +113,7 @@ def brute_auc(pairs):
 
 def test_auc_matches_brute_force_with_ties_and_wide_range(spark):
     rng = random.Random(7)
-    pairs = [(rng.randint(0, 1), rng.choice([0.0, 0.25, 0.5, 1.0, 3.0, -2.0, rng.random()])) for _ in range(400)]
+    pairs = [(rng.randint(0, 1), rng.choice([0.0, 0.25, 0.5, 1.0, 3.0, -2.0, rng.random()])) for _ in range(400)] + [(1, 1e15)]
     df = spark.createDataFrame(pairs, "label int, score double").repartition(5)
     assert ev.roc_auc(df).first()["auc"] == pytest.approx(brute_auc(pairs), abs=1e-12)
     points = {r["threshold"]: (r["fpr"], r["tpr"]) for r in ev.roc_curve(df).collect()}
@@ -137,5 +153,5 @@ def test_capped_extract_equals_full_sort(spark):
     df = spark.createDataFrame(rows, "order_id string, order_item_id int, v double").repartition(6)
     expected = sorted(rows, key=lambda r: (r[0] is not None, (r[0] or "").encode(), r[1], r[2]))
     for n in (1, 5, 50, 333, len(rows), len(rows) + 10):
-        got = [tuple(r) for r in pr.capped_extract(df, n, max_boundary_rows=7).collect()]
+        got = [tuple(r) for r in pr.capped_extract(df, n).collect()]
         assert got == expected[:n]

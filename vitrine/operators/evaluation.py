@@ -1,11 +1,8 @@
 """Binary classifier evaluation as aggregations over a scored DataFrame.
 
 ROC AUC and the ROC curve need, for every distinct score, how many positives and
-negatives score below it. A global running sum would put every distinct score in
-one task, so counts are accumulated in two levels: scores fall into 1024
-equal-width buckets between the group's min and max; a small table of bucket
-totals (groups x 1024 rows) gives each bucket its offset, and running sums run
-inside each bucket.
+negatives score below it. These are running totals over ranges of the scores that hold
+about as many scores each, so no task gets nearly all of them, however they are spread.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS = 1024
+from vitrine.operators.ordering import running_totals
 
 
 def score_counts(
@@ -23,50 +20,16 @@ def score_counts(
 ) -> DataFrame:
     """Per (group, distinct score): positives, negatives, and those scoring strictly lower,
     plus the group's totals P and N."""
-    group = list(group)
-    keys = group or ["_g"]
-    per_score = (
-        scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .withColumn("_g", F.lit(0))
-        .groupBy(*keys, F.col(score).alias("score"))
-        .agg(
-            F.count_if(F.col(label) == 1).cast("long").alias("pos"),
-            F.count_if(F.col(label) != 1).cast("long").alias("neg"),
-        )
-    )
-    bounds = per_score.groupBy(*keys).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(
-        width > 0,
-        F.least(F.floor((F.col("score") - F.col("_lo")) / width * _BUCKETS), F.lit(_BUCKETS - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    # One bounds row per group (models, not customers): a broadcast of bounded size.
-    with_bucket = per_score.join(F.broadcast(bounds), keys, "inner").select(
-        *keys, "score", "pos", "neg", bucket.alias("_b")
-    )
-    totals = with_bucket.groupBy(*keys, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = totals.select(
-        *keys,
-        "_b",
-        F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.sum("_bp").over(whole).alias("P"),
-        F.sum("_bn").over(whole).alias("N"),
-    )
-    inside = Window.partitionBy(*keys, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    # Offsets hold at most groups x 1024 rows.
-    return with_bucket.join(F.broadcast(offsets), [*keys, "_b"], "inner").select(
-        *group,
-        "score",
-        "pos",
-        "neg",
-        (F.col("_op") + F.coalesce(F.sum("pos").over(inside), F.lit(0))).cast("long").alias("pos_below"),
-        (F.col("_on") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).cast("long").alias("neg_below"),
-        F.col("P").cast("long").alias("P"),
-        F.col("N").cast("long").alias("N"),
+    per_score = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(*group, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).cast("long").alias("pos"),
+        F.count_if(F.col(label) != 1).cast("long").alias("neg"),
     )
+    below = running_totals(per_score, ["score"], {"pos_below": "pos", "neg_below": "neg"}, group)
+    totals = below.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    if not group:
+        return below.select("*", *[totals.select(c).scalar().alias(c) for c in ("P", "N")])
+    # One row per group (models, not customers).
+    return below.join(F.broadcast(totals), list(group))
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", group: Sequence[str] = ()) -> DataFrame:

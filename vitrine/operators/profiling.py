@@ -1,19 +1,20 @@
 """Exploration of the fact table: shape, missing values, frequencies, statistics and revenue.
 
-Every operator is one aggregation (partial aggregation map-side, a small final
-merge); results are a handful of rows. Sorting happens only on those results.
+Nearly every operator is one aggregation (partial aggregation map-side, a small final
+merge); results are a handful of rows. Exact ranks come from running totals over ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from vitrine.functions import money_mean, money_sum, round_half_even
+from vitrine.functions import money, money_sum, round_half_even
 from vitrine.operators.marts import FACT_CTES_SQL
+from vitrine.operators.ordering import running_totals
 
 DESCRIBED_MEASURES = ("item_price", "freight_value", "review_score", "actual_delivery_days")
 
@@ -52,38 +53,36 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str] = DESCRIBED_MEASURES, digits: int = 2) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (linear interpolation) and max per column.
 
-    All statistics of all columns come from a single aggregation. ``percentile`` is
-    exact and keeps one counter per distinct value, which stays small for prices,
-    scores and day counts; the three quartiles of a column share one set of counters.
+    The rows are read once and reduced to a count per distinct value. The quartiles are exact:
+    running totals of these counts tell which value holds each rank, and they are worked out over
+    many tasks, so a column of distinct values needs no task that holds them all.
     """
-    stats = []
-    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    for c in columns:
-        x = F.col(c).cast("double")
-        stats.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).cast("long").alias("count"),
-                money_mean(F.col(c)).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                F.percentile(x, quartiles).alias("q"),
-                F.max(x).alias("max"),
-            )
-        )
-    rows = (
-        df.agg(F.array(*stats).alias("s"))
-        .select(F.inline("s"))
-        .select(
-            "column_name", "count", "mean", "std", "min",
-            F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max",
-        )
-    )
-    rounded = [
-        round_half_even(F.col(c), digits).alias(c)
-        for c in ("mean", "std", "min", "q25", "median", "q75", "max")
-    ]
-    return rows.select("column_name", "count", *rounded)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = df.select(F.inline(values)).where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    counts = running_totals(counts, ["value"], {"before": "n"}, ["column_name"])
+    # One row per column.
+    x, n = F.col("value"), F.col("n")
+    whole = counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.try_divide(F.sum(money(x) * n.cast("decimal(18,0)")).cast("double"), F.sum("n")).alias("mean"))
+    ranks = counts.join(F.broadcast(whole), "column_name")
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when(F.col("before") <= rank, x))
+
+    def quantile(share: float) -> Column:
+        place = (F.col("count") - 1) * F.lit(share)
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    apart = F.sum(n * F.pow(x - F.col("mean"), 2))
+    found = ranks.groupBy("column_name", "count", "mean").agg(
+        F.sqrt(F.try_divide(apart, F.nullif(F.col("count") - 1, F.lit(0)))).alias("std"),
+        F.min(x).alias("min"), quantile(0.25).alias("q25"), quantile(0.5).alias("median"), quantile(0.75).alias("q75"), F.max(x).alias("max"))
+    names = F.array(*[F.lit(c) for c in columns])
+    all_columns = df.sparkSession.range(1).select(F.posexplode(names).alias("place", "column_name"))
+    rounded = [round_half_even(F.col(c), digits).alias(c) for c in ("mean", "std", "min", "q25", "median", "q75", "max")]
+    return all_columns.join(found, "column_name", "left").orderBy("place").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), *rounded)
 
 
 def category_revenue(fact: DataFrame) -> DataFrame:
@@ -151,65 +150,21 @@ def slowest_categories(fact: DataFrame, k: int = 3) -> DataFrame:
     return top_k(per_category, "avg_delivery_days", "product_category", k)
 
 
-def _boundary_prefix(df: DataFrame, key: str, n: int, max_rows: int, max_rounds: int = 12) -> str | None:
-    """The shortest key prefix (refined up to ``max_rows`` rows) that holds the n-th smallest
-    non-NULL key, or None when there are fewer than n such keys.
-
-    Every key that sorts before the prefix without starting with it is among the first n
-    rows. Each round counts rows per next character of the key inside the current prefix
-    (one small aggregation); strings compare as UTF-8 bytes, as in Spark.
-    """
-    prefix, taken = "", 0
-    for _ in range(max_rounds):
-        length = len(prefix) + 1
-        scope = df.where(F.col(key).startswith(prefix)) if prefix else df.where(F.col(key).isNotNull())
-        counts = (
-            scope.groupBy(F.substring(F.col(key), 1, length).alias("p"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        counts.sort(key=lambda r: r["p"].encode("utf-8"))
-        boundary = None
-        for row in counts:
-            if taken + row["n"] >= n:
-                boundary = row
-                break
-            taken += row["n"]
-        if boundary is None:
-            return None
-        prefix = boundary["p"]
-        if boundary["n"] <= max_rows or len(prefix) < length:
-            break
-    return prefix
-
-
-def capped_extract(
-    fact: DataFrame,
-    n: int = 50_000,
-    key: Sequence[str] = ("order_id", "order_item_id"),
-    max_boundary_rows: int = 1_000_000,
-) -> DataFrame:
+def capped_extract(fact: DataFrame, n: int = 50_000, key: Sequence[str] = ("order_id", "order_item_id")) -> DataFrame:
     """The first n rows under a total order (key columns, then every other column, NULLs first).
 
-    The cap is the feature: a repeatable extract for exploration and export. Rather than
-    letting every partition send its own n rows to one final task, a few small
-    aggregations find the range of the first key that holds the n-th row, so the final
-    top-n only sees about n rows plus one bounded boundary range.
+    The cap is the feature: a repeatable extract for exploration and export. Running totals
+    of the rows per first key tell which key holds the n-th row, so only rows up to that
+    key are sorted: n, and at most those of one more key.
     """
     rest = [c for c in fact.columns if c not in key]
     order = [F.col(c).asc_nulls_first() for c in (*key, *rest)]
-    first = F.col(key[0])
-    nulls = fact.where(first.isNull()).count()
-    if nulls >= n:
-        candidates = fact.where(first.isNull())
-    else:
-        prefix = _boundary_prefix(fact, key[0], n - nulls, max_boundary_rows)
-        if prefix is None:
-            candidates = fact
-        else:
-            keep = first.isNull() | (first < F.lit(prefix)) | first.startswith(prefix)
-            candidates = fact.where(keep)
-    return candidates.orderBy(*order).limit(n)
+    first = key[0]
+    sizes = fact.groupBy(first).agg(F.count("*").alias("n"))
+    wanted = running_totals(sizes, [first], {"before": "n"}).where(F.col("before") < n)
+    last = wanted.agg(F.max(first)).first()[0]
+    reached = F.col(first).isNull() if last is None else F.col(first).isNull() | (F.col(first) <= F.lit(last))
+    return fact.where(reached).orderBy(*order).limit(n)
 
 
 def average_order_value(items: DataFrame, orders: DataFrame) -> DataFrame:
