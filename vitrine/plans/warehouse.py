@@ -15,7 +15,7 @@ from vitrine.operators.marts import dim_from_staging, fact_from_staging, monthly
 from vitrine.operators.staging import STAGING_TABLES, build_staging
 from vitrine.plans.common import run_together
 from vitrine.session import default_warehouse
-from vitrine.sources.csv import csv_writer_options, with_upper_header
+from vitrine.sources.exports import publish_export, write_export
 from vitrine.sources.raw import normalize_nulls, null_token_metrics, read_raw_extract
 from vitrine.plans.csv_load import load_csv_tables
 from vitrine.sources.schemas import MODEL_TABLES, RAW_TABLES
@@ -88,13 +88,12 @@ def write_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def write_exports(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Write each mart as a CSV folder with an upper-case header; report rows written."""
+    """Write each mart as a CSV folder with an upper-case header and publish it; report rows written."""
 
     def export(name: str) -> tuple:
-        mart = wh.read("analytics", name)
-        folder = wh.write(with_upper_header(mart), "exports", name, fmt="csv", **csv_writer_options())
-        written = spark.read.options(**csv_writer_options()).option("multiLine", "true").csv(folder)
-        return (name, written.count())
+        folder, written = write_export(wh, name, wh.read("analytics", name))
+        publish_export(wh, name, folder)
+        return (name, written)
 
     report = run_together([lambda name=name: export(name) for name in MART_TABLES])
     return _counts_frame(spark, report, [("table_name", StringType()), ("rows_written", LongType())])

@@ -18,15 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 _COMMIT_MARKER = "_SUCCESS"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def version_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of all version folders of a table, committed or not, oldest first."""
+    fs, p = fs_and_path(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v"))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    fs, p = _fs_and_path(spark, table_dir)
+    fs, p = fs_and_path(spark, table_dir)
     if not fs.exists(p):
         return []
     versions = []
@@ -93,7 +101,7 @@ class Warehouse:
 
 def latest_committed_children(spark: SparkSession, parent: str) -> list[str]:
     """For every table folder directly under ``parent``, its newest committed version."""
-    fs, p = _fs_and_path(spark, parent)
+    fs, p = fs_and_path(spark, parent)
     if not fs.exists(p):
         return []
     latest = []
