@@ -22,10 +22,16 @@ from vitrine.session import default_warehouse
 from vitrine.sources.store import Warehouse
 
 
-def _labelled(spark: SparkSession, source_dir: str, key: str = "customer_id") -> DataFrame:
+def _features(spark: SparkSession, source_dir: str, key: str = "customer_id") -> DataFrame:
+    """Churn features over stored aggregates: the latest purchase is read from these, so the fact joins run once."""
     stg = staging_tables(spark, source_dir)
     rows = ch.churn_input(fact_from_staging(stg), stg["stg_customers"], key)
-    return ch.churn_labels(ch.churn_features(ch.customer_aggregates(rows, key), key))
+    aggregates = default_warehouse(spark).write_table(ch.customer_aggregates(rows, key), "work", "churn_aggregates")
+    return ch.churn_features(aggregates, key)
+
+
+def _labelled(spark: SparkSession, source_dir: str, key: str = "customer_id") -> DataFrame:
+    return ch.churn_labels(_features(spark, source_dir, key))
 
 
 def churn_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def churn_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ch.churn_features(churn_aggregates(spark, source_dir))
+    return _features(spark, source_dir)
 
 
 def churn_label_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,9 +65,7 @@ def churn_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scaled_churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    matrix = churn_model_inputs(spark, source_dir)
-    split = ch.stratified_split(matrix).select("customer_id", "is_test")
-    return ch.standard_scale(matrix.join(split, "customer_id", "inner"))
+    return ChurnRun.prepare(spark, source_dir).scaled
 
 
 @dataclass

@@ -7,46 +7,18 @@ earlier leaves the last complete export in force. ``export_history`` lists what
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.sources.csv import csv_writer_options, with_upper_header
-from vitrine.sources.store import Warehouse, committed_versions, fs_and_path, version_folders
+from vitrine.sources.store import Warehouse, committed_versions, read_text, version_folders, write_text
 
 LAYER = "exports"
 POINTER = "CURRENT"
 ROWS = "_rows"  # beside an export's files; readers skip names with an underscore
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Put a small file in place at once: a reader sees the old text or the new one."""
-    fs, target = fs_and_path(spark, path)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(f"{path}.{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-    kind = getattr(hadoop, "Options$Rename")
-    how = spark.sparkContext._gateway.new_array(kind, 1)
-    how[0] = kind.OVERWRITE
-    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    files.rename(fs.makeQualified(draft), fs.makeQualified(target), how)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target = fs_and_path(spark, path)
-    if not fs.exists(target):
-        return None
-    size = fs.getFileStatus(target).getLen()
-    stream = fs.open(target)
-    text = bytes(stream.readNBytes(size)).decode()
-    stream.close()
-    return text
-
-
 def write_export(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int]:
     """Write a new export without publishing it; returns its folder and the rows written.
 
@@ -56,18 +28,18 @@ def write_export(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int]:
     counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     folder = wh.write(with_upper_header(counted), LAYER, name, fmt="csv", **csv_writer_options())
     written = int(seen.get["rows"])
-    _write_text(wh.spark, f"{folder}/{ROWS}", str(written))
+    write_text(wh.spark, f"{folder}/{ROWS}", str(written))
     return folder, written
 
 
 def publish_export(wh: Warehouse, name: str, folder: str) -> None:
     """Make a complete export the current one."""
-    _write_text(wh.spark, f"{wh.table_dir(LAYER, name)}/{POINTER}", folder.rstrip("/").rsplit("/", 1)[-1])
+    write_text(wh.spark, f"{wh.table_dir(LAYER, name)}/{POINTER}", folder.rstrip("/").rsplit("/", 1)[-1])
 
 
 def current_export(wh: Warehouse, name: str) -> str | None:
     """Folder of the export in force."""
-    version = _read_text(wh.spark, f"{wh.table_dir(LAYER, name)}/{POINTER}")
+    version = read_text(wh.spark, f"{wh.table_dir(LAYER, name)}/{POINTER}")
     return version and f"{wh.table_dir(LAYER, name)}/{version}"
 
 
@@ -86,9 +58,9 @@ def export_history(wh: Warehouse, names: list[str]) -> DataFrame:
     for name in names:
         table = wh.table_dir(LAYER, name)
         complete = {folder.rsplit("/", 1)[-1] for folder in committed_versions(wh.spark, table)}
-        current = _read_text(wh.spark, f"{table}/{POINTER}") or ""
+        current = read_text(wh.spark, f"{table}/{POINTER}") or ""
         for run, version in enumerate(version_folders(wh.spark, table), 1):
             state = "current" if version == current else "replaced" if version in complete and version < current else "unfinished"
-            rows = _read_text(wh.spark, f"{table}/{version}/{ROWS}") if state != "unfinished" else None
+            rows = read_text(wh.spark, f"{table}/{version}/{ROWS}") if state != "unfinished" else None
             found.append((name, run, state, rows and int(rows), f"{table}/{version}"))
     return wh.spark.createDataFrame(found, "table_name string, run int, state string, rows long, folder string")

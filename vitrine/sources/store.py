@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _COMMIT_MARKER = "_SUCCESS"
+PART = "part"
+PARTS = "_parts"  # beside the parts' folders; readers skip names with an underscore
 
 
 def fs_and_path(spark: SparkSession, path: str):
@@ -24,6 +28,32 @@ def fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small file in place at once: a reader sees the old text or the new one."""
+    fs, target = fs_and_path(spark, path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    kind = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), fs.makeQualified(target), how)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, target = fs_and_path(spark, path)
+    if not fs.exists(target):
+        return None
+    size = fs.getFileStatus(target).getLen()
+    stream = fs.open(target)
+    text = bytes(stream.readNBytes(size)).decode()
+    stream.close()
+    return text
+
+
 def version_folders(spark: SparkSession, table_dir: str) -> list[str]:
     """Names of all version folders of a table, committed or not, oldest first."""
     fs, p = fs_and_path(spark, table_dir)
@@ -95,6 +125,27 @@ class Warehouse:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(version)
 
+    def write_parts(self, df: DataFrame, layer: str, name: str, part: Column, parts: Sequence[str]) -> None:
+        """Replace the named parts of a table; its other parts stay as they are.
+
+        ``part`` tells the part of each row. A part without rows becomes empty. The parts are in force once
+        the list of them stands beside their files.
+        """
+        target = f"{self.table_dir(layer, name)}/{new_version_name()}"
+        df.withColumn(PART, part).write.partitionBy(PART).parquet(target)
+        write_text(self.spark, f"{target}/{PARTS}", "\n".join(parts))
+
+    def read_parts(self, layer: str, name: str, schema: StructType, parts: Sequence[str] | None = None) -> DataFrame:
+        """All rows of a table stored in parts, or those of some parts, each from its newest version."""
+        table, newest = self.table_dir(layer, name), {}
+        for version in version_folders(self.spark, table):
+            for part in (read_text(self.spark, f"{table}/{version}/{PARTS}") or "").splitlines():
+                newest[part] = f"{table}/{version}/{PART}={part}"
+        folders = [folder for part, folder in newest.items() if parts is None or part in parts]
+        folders = [folder for folder in folders if (at := fs_and_path(self.spark, folder))[0].exists(at[1])]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
 
