@@ -67,7 +67,7 @@ def test_near_duplicates_equal_brute_force(spark, prose, monkeypatch, chunk):
         texts += [base, base.upper() + "!!"] + [changed(base, n, i) for n in (1, 2, 3, 4, 9, 30)]
     texts += [texts[0]] * 5
     rows = [(i * 7 % 101 + 1000 * (i // 101), t) for i, t in enumerate(texts)]
-    hashes = [near_duplicates.shingles([t], 5)[0] for _, t in rows]
+    hashes = near_duplicates.word_lists([t for _, t in rows])
     links = [(rows[i][0], rows[j][0]) for i in range(len(rows)) for j in range(i) if are_similar(hashes[i], hashes[j], 0.8)]
     expected = roots(links, [i for i, _ in rows])
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -77,6 +77,15 @@ def test_near_duplicates_equal_brute_force(spark, prose, monkeypatch, chunk):
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == set(expected.values())
 
 
+def test_short_texts_with_one_change_meet(prose):
+    dice, pairs = random.Random(5), []
+    for i in range(3000):
+        text = prose(dice.randint(9, 25), i)
+        pairs.append((text, changed(text, 1, i) if i % 2 else f"{text} more"))
+    first, second = (near_duplicates.text_sketches(side, 5, 40, 2) for side in zip(*pairs))
+    assert sum(not np.intersect1d(a, b).size for a, b in zip(first, second)) <= 3
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     found = group_near_duplicates(odd_docs)
     assert found.count() == odd_docs.count()

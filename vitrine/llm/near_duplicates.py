@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from vitrine.llm import text_arrays as ta
 from vitrine.llm.components import connected_components, paired_chunks, stored
 
-BLOCK = 256  # shingles aligned before the band moves on
+SHORT = 80, 100  # words: below the first, texts are sketched by word pairs, above the second by longer runs
+BLOCK = 256  # words aligned before the band moves on
 SKETCH_CELLS = 500_000  # shingles times sketches held at once
 CHUNK_BYTES, CHUNK_TEXTS = 4_000_000, 1000  # of a bucket, compared in one task
 
 
-def shingles(texts: Sequence[str | None], n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: ta.Words, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n_words`` lower-case words, and the number of them in each text.
 
     A text with fewer words is one shingle, one without a word none.
     """
-    words = ta.Words(texts)
     sizes = np.diff(words.offsets)
     counts = np.where(sizes > 0, np.maximum(sizes - n_words + 1, 1), 0)
     starts = ta.ragged_positions(words.offsets[:-1], counts)
@@ -41,13 +41,19 @@ def label_occurrences(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return ta.mix(hashes + occurrence * np.uint64(0xA0761D6478BD642F), 1)
 
 
-def order_sketches(texts: Sequence[str | None], n_words: int, n_sketches: int, n_minima: int) -> list[np.ndarray]:
+def word_lists(texts: Sequence[str | None]) -> list[np.ndarray]:
+    """Hashes of the lower-case words of each text."""
+    words = ta.Words(texts)
+    return np.split(words.hashes, words.offsets[1:-1])
+
+
+def order_sketches(words: ta.Words, n_words: int, n_sketches: int, n_minima: int) -> list[np.ndarray]:
     """Order MinHash of each text: per sketch, the ``n_minima`` smallest shingles in text order.
 
     Two texts agree in a sketch with a probability near the ``n_minima``-th power of their
     similarity, and only if the shingles stand in the same order.
     """
-    hashes, counts = shingles(texts, n_words)
+    hashes, counts = shingles(words, n_words)
     labels = label_occurrences(hashes, counts)
     factors = ta.mix(np.arange(n_sketches, dtype=np.uint64), 2) | np.uint64(1)
     place = ta.mix(np.arange(n_minima, dtype=np.uint64), 3) | np.uint64(1)
@@ -68,6 +74,20 @@ def order_sketches(texts: Sequence[str | None], n_words: int, n_sketches: int, n
     return sketches
 
 
+def text_sketches(texts: Sequence[str | None], n_words: int, n_sketches: int, n_minima: int) -> list[np.ndarray]:
+    """Sketches of runs of ``n_words`` words, and of word pairs for short texts, where one change breaks most longer runs.
+
+    Texts of middle length have both, so that they meet shorter and longer ones.
+    """
+    words = ta.Words(texts)
+    sizes = np.diff(words.offsets)
+    found = order_sketches(words, n_words, n_sketches, n_minima)
+    if (sizes <= SHORT[1]).any():
+        pairs = order_sketches(words, 2, n_sketches, n_minima + 1)
+        found = [p if n < SHORT[0] else np.concatenate((f, p)) if n <= SHORT[1] else f for n, f, p in zip(sizes, found, pairs)]
+    return found
+
+
 def common_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence whose places differ by at most about ``band``.
 
@@ -94,7 +114,7 @@ def common_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
-    """Whether shingles in common order are at least the share ``least`` of all shingles of both."""
+    """Whether words in common order are at least the share ``least`` of all words of both."""
     total = len(a) + len(b)
     needed = least * total / (1 + least) - 1e-9
     if not total or min(len(a), len(b)) < needed:
@@ -119,13 +139,13 @@ def _sketched(docs: DataFrame, key: str, text: str, n_words: int, n_sketches: in
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(3).to_pylist()
-            found = [s for a, b in ta.chunks(texts) for s in order_sketches(texts[a:b], n_words, n_sketches, n_minima)]
+            found = [s for a, b in ta.chunks(texts) for s in text_sketches(texts[a:b], n_words, n_sketches, n_minima)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], schema.names)
 
     return rows.mapInArrow(sketch, schema)
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, n_words: int, least: float) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those pairs (a, b) of texts that pass the alignment."""
     first, second = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     rows = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
@@ -135,11 +155,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, n_words: int, least: floa
             passed = []
             both = [batch.column(2).to_pylist(), batch.column(3).to_pylist()]
             for i in range(0, len(batch), 64):
-                sides = []
-                for texts_ in both:
-                    hashes, counts = shingles(texts_[i: i + 64], n_words)
-                    sides.append(np.split(hashes, np.cumsum(counts)[:-1]))
-                passed += [are_similar(a, b, least) for a, b in zip(*sides)]
+                passed += [are_similar(a, b, least) for a, b in zip(*(word_lists(texts_[i: i + 64]) for texts_ in both))]
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     return rows.mapInArrow(align, pairs.select("a", "b").schema)
@@ -161,19 +177,20 @@ def shared_counts(labels: np.ndarray, counts: np.ndarray, width: int = 4096) ->
     return shared
 
 
-def links_between(texts: Sequence[str], groups: np.ndarray, side: np.ndarray, n_words: int, least: float) -> list[tuple[int, int]]:
+def links_between(texts: Sequence[str], groups: np.ndarray, side: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Links that join different groups of texts: (i, j), until no pair of groups is left to join.
 
-    Counts of shared shingles rule out nearly all pairs; the rest are aligned. Texts of one
+    Counts of shared words rule out nearly all pairs; the rest are aligned. Texts of one
     side aren't compared if there are two sides.
     """
-    hashes, counts = shingles(texts, n_words)
+    parts = word_lists(texts)
+    hashes, counts = np.concatenate(parts), np.array([len(p) for p in parts])
     total = counts[:, None] + counts
     needed = least * total / (1 + least)
     open_ = (shared_counts(label_occurrences(hashes, counts), counts) >= needed - 1e-3) & (groups[:, None] != groups) & (total > 0)
     if side.any() and not side.all():
         open_ &= side[:, None] != side
-    parts, groups, found = np.split(hashes, np.cumsum(counts)[:-1]), groups.copy(), []
+    groups, found = groups.copy(), []
     for i, j in zip(*np.nonzero(np.triu(open_))):
         if groups[i] != groups[j] and are_similar(parts[i], parts[j], least):
             found.append((int(i), int(j)))
@@ -181,7 +198,7 @@ def links_between(texts: Sequence[str], groups: np.ndarray, side: np.ndarray, n_
     return found
 
 
-def _links_between_components(members: DataFrame, texts: DataFrame, n_words: int, least: float) -> DataFrame:
+def _links_between_components(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between components whose texts meet in a bucket.
 
     Only buckets that hold several components are read, and of those with the same members
@@ -203,22 +220,23 @@ def _links_between_components(members: DataFrame, texts: DataFrame, n_words: int
         found = []
         if alone or (side.any() and not side.all()):
             groups = component.dictionary_encode().indices.to_numpy()
-            found = links_between(table.column("text").to_pylist(), groups, side, n_words, least)
+            found = links_between(table.column("text").to_pylist(), groups, side, least)
         return pa.table({name: component.take(pa.array([link[at] for link in found], pa.int64())) for at, name in enumerate("ab")})
 
     schema = members.select(F.col("component").alias("a"), F.col("component").alias("b")).schema
     return dealt.groupBy("bucket", "one", "two").applyInArrow(compare, schema)
 
 
-def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5, n_sketches: int = 22, n_minima: int = 4,
+def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5, n_sketches: int = 40, n_minima: int = 2,
                           text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, ``group_id``, ``copy`` (a digest of its text) and ``kept``.
 
-    Two texts are linked when the runs of ``n_words`` words that they share in the same
-    order are at least ``least`` of all such runs of both. Letter case and punctuation don't
-    count. Groups are the connected components of the links, named by their smallest key;
-    ``kept`` is true for the document of that key. Candidates are texts that agree in one
-    of ``n_sketches`` sketches: at a similarity of 0.8 a pair is missed once in 100,000.
+    Two texts are linked when the words that they share in the same order are at least
+    ``least`` of all words of both. Letter case and punctuation don't count. Groups are the
+    connected components of the links, named by their smallest key; ``kept`` is true for the
+    document of that key. Candidates are texts that agree in one of ``n_sketches`` sketches of
+    runs of ``n_words`` words. If the changed words are spread evenly, a pair at a similarity of
+    0.8 is missed about once in 500, one at 0.85 once in 100,000.
 
     Exact copies are compared once, as one text. In each bucket (texts with one sketch in
     common) all texts are first aligned with the one that meets the most others, which
@@ -246,9 +264,9 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, n_words: int = 5,
     texts = texts.join(wanted.withColumnRenamed("copy", "own_copy"), (F.col("copy") == F.col("own_copy")) & F.col("own_key").eqNullSafe(F.col("first_key")))
     texts = stored(texts.select("copy", "text").dropDuplicates(["copy"]), "texts")
 
-    components = connected_components(_similar_pairs(pairs, texts, n_words, least)).toDF("copy", "component")
+    components = connected_components(_similar_pairs(pairs, texts, least)).toDF("copy", "component")
     members = members.join(components, "copy", "left").select("bucket", "copy", "size", F.coalesce("component", "copy").alias("component"))
-    joined = connected_components(_links_between_components(members, texts, n_words, least)).toDF("found", "joined")
+    joined = connected_components(_links_between_components(members, texts, least)).toDF("found", "joined")
 
     named = nodes.select("copy", "key").join(components, "copy", "left").withColumn("found", F.coalesce("component", "copy"))
     named = named.join(joined, "found", "left").select("copy", "key", F.coalesce("joined", "found").alias("component"))
