@@ -99,6 +99,26 @@ def test_personal_data_equals_the_patterns():
     assert (0, len(long_part), "ip") in find_spans(long_part)
 
 
+def test_secrets_are_redacted_whole():
+    # Made-up secrets and account numbers.
+    for text, expected in {
+        "password: hunter2!xyz9 end": "password: <ACCOUNT> end",
+        "Token = eyJh1.eyJz-2_x.sIg/n+3=, then": "Token = <ACCOUNT>, then",
+        "ApiKey: abcd12345": "ApiKey: <ACCOUNT>",
+        '{"api_key": "ab/cd/12345"}': '{"api_key": "<ACCOUNT>"}',
+        "account no. 12345678": "account no. <ACCOUNT>",
+        "PASSWORT: geheim7!x": "PASSWORT: <ACCOUNT>",
+        "Kontonummer: 12345678": "Kontonummer: <ACCOUNT>",
+        "mot de passe : s3cret!!": "mot de passe : <ACCOUNT>",
+        "Contraseña: clave99x.": "Contraseña: <ACCOUNT>.",
+        "NÚMERO DE CUENTA: ES91 2100 0418": "NÚMERO DE CUENTA: <ACCOUNT>",
+        "İİ cuenta número 12345678": "İİ cuenta número <ACCOUNT>",
+    }.items():
+        assert redact(text) == expected
+    for prose in ("The password: please choose a new one.", "On this account nobody came in 2019.", "a secret: unbelievable", "Das Konto wurde 2019 eröffnet."):
+        assert redact(prose) == prose
+
+
 def test_long_secrets_are_found_to_their_end():
     # Made-up secrets and logins.
     for n in (6, 64, 65, 100, 1000, 100_000):

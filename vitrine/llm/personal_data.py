@@ -15,15 +15,28 @@ from pyspark.sql import functions as F
 # In the order in which spans with one start are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "account", "login")
-# Words before an identifier, as in 'IBAN: DE12 ...' or 'token = "..."'.
-CUES = ("iban", "account", "acct", "passport", "ssn", "token", "password", "api_key", "apikey", "secret")
+# Words before a secret and before an account number, as in 'password: ...' or 'IBAN: DE12 ...', in
+# English, German, French and Spanish. Letter case doesn't matter.
+SECRET_CUES = (
+    "password", "passwd", "token", "secret", "api key", "api_key", "api-key", "apikey", "access key", "access_key",
+    "passwort", "kennwort", "zugangsschlüssel", "mot de passe", "jeton", "clé api", "clé secrète", "contraseña", "clave", "clave api",
+)
+ACCOUNT_CUES = (
+    "iban", "account", "acct", "passport", "ssn", "social security", "konto", "reisepass", "ausweis", "steuer-id",
+    "compte", "passeport", "sécurité sociale", "cuenta", "pasaporte", "dni",
+)
 
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"""(?: ?(?:no|number|id|nr)\b\.?)?\s{0,3}[:=#]\s{0,3}["']?([A-Za-z0-9](?:[A-Za-z0-9_-]| (?=[A-Z0-9]*[0-9])){5,}+)""", re.IGNORECASE)
+# What follows the cue of a secret: everything up to white space or a quote. Closing punctuation isn't part of it.
+SECRET = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["'`]?([^\s"'`<>]{6,}+)""")
+# An account number follows a sign or a word for 'number', and may be written in groups.
+NUMBER_WORD = r" ?(?:number|no|id|nr|nummer|numéro|número|n°|nº)(?!\w)\.?"
+IDENTIFIER = re.compile(
+    rf"""["']?(?:(?:{NUMBER_WORD})?\s{{0,3}}[:=#]|{NUMBER_WORD})\s{{0,3}}["']?([A-Za-z0-9](?:[A-Za-z0-9_-]| (?=[A-Z0-9]*[0-9])){{5,}}+)""", re.IGNORECASE)
 LOGIN = re.compile(r"://([^\s/:@]++:[^\s/@]++)@")
 
 Span = tuple[int, int, str]  # start, end (exclusive), kind
@@ -39,13 +52,19 @@ def anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for text in ("@", "+", "://", *string.digits):
         automaton.add_word(text, (text if text in "@+" else "digit" if text.isdigit() else "scheme", len(text)))
-    for cue in CUES:
-        for text in (cue, cue.upper(), cue.capitalize()):
-            automaton.add_word(text, ("cue", len(text)))
+    for kind, cues in (("secret", SECRET_CUES), ("account", ACCOUNT_CUES)):
+        for cue in cues:
+            automaton.add_word(cue, (kind, len(cue)))
     automaton.make_automaton()
     return automaton
 
 
+def lower_case(text: str) -> str:
+    """The text in lower case with every character in its place."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All spans in a text, by start and kind. Positions count code points.
 
@@ -58,7 +77,7 @@ def find_spans(text: str | None) -> list[Span]:
         return spans
     resume = dict.fromkeys(KINDS, 0)
     last_digit = -2
-    for end, (anchor, length) in anchors().iter(text):
+    for end, (anchor, length) in anchors().iter(lower_case(text)):
         at = end - length + 1
         if anchor == "digit":
             if at >= resume["card"] and (found := CARD.match(text, at)):
@@ -87,10 +106,12 @@ def find_spans(text: str | None) -> list[Span]:
             if at >= resume["login"] and (found := LOGIN.match(text, at)):
                 resume["login"] = found.end()
                 spans.append((*found.span(1), "login"))
-        elif end + 1 >= resume["account"] and not (at and text[at - 1].isalnum()) and (found := IDENTIFIER.match(text, end + 1)):
-            if any(c.isdigit() for c in found.group(1)):
-                resume["account"] = found.end()
-                spans.append((*found.span(1), "account"))
+        elif end + 1 >= resume["account"] and not (at and text[at - 1].isalnum()) and (found := (SECRET if anchor == "secret" else IDENTIFIER).match(text, end + 1)):
+            # Without a digit it is a word of the sentence.
+            resume["account"] = found.end()
+            value = found.group(1).rstrip(".,;:)]}") if anchor == "secret" else found.group(1)
+            if any(c.isdigit() for c in value):
+                spans.append((found.start(1), found.start(1) + len(value), "account"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
@@ -102,9 +123,13 @@ def redact(text: str | None) -> str | None:
             merged[-1] = (merged[-1][0], max(end, merged[-1][1]), merged[-1][2])
         else:
             merged.append((start, end, kind))
-    for start, end, kind in reversed(merged):
-        text = f"{text[:start]}<{kind.upper()}>{text[end:]}"
-    return text
+    if not merged:
+        return text
+    parts, at = [], 0
+    for start, end, kind in merged:
+        parts += [text[at:start], f"<{kind.upper()}>"]
+        at = end
+    return "".join([*parts, text[at:]])
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
