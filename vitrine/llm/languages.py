@@ -17,9 +17,10 @@ UNKNOWN = "und"
 
 def ngram_counts(texts: Sequence[str | None], n_features: int) -> np.ndarray:
     """Counts of hashed letter trigrams, one row per text; word edges count as a letter."""
-    points = ta.lower_case()[ta.code_points(texts)]
+    # A break before the first text, so that its first letter counts like that of any other.
+    points = ta.lower_case()[np.append(np.uint32(ta.BREAK), ta.code_points(texts))]
     letters = ta.char_classes()[points] == ta.LETTER
-    owner = np.cumsum(points == ta.BREAK)
+    owner = np.cumsum(points == ta.BREAK) - 1
     points = np.where(letters, points, 0x20).astype(np.uint64)
     grams = points[:-2] * np.uint64(0x9E3779B97F4A7C15) + points[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + points[2:] * np.uint64(0x165667B19E3779F9)
     buckets = (grams * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)).astype(np.int64) % n_features

@@ -68,13 +68,13 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     model = fit_languages(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_rejected").alias("rejected"))
 
 
-def _judged(scored: DataFrame, folds: int, held_out: int) -> DataFrame:
+def _judged(scored: DataFrame, folds: int, held_out: int, *more: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), folds) == held_out, F.lit(False)).alias("held_out"),
-        "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *more)
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,10 +90,10 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Toxicity score of every document; a fifth of the labels is held out."""
+    """Toxicity score of every document and the toxic examples behind it; a fifth of the labels is held out."""
     docs = _table(spark, source_dir, "documents")
     labels = _table(spark, source_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
-    return _judged(score_toxicity(docs, fit_toxicity(docs, labels)), 5, 0)
+    return _judged(score_toxicity(docs, fit_toxicity(docs, labels)), 5, 0, "evidence")
 
 
 def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
