@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components, paired_chunks, stored
 
-BLOCK_SIZE = 8  # dimensions in a block
+BLOCK_SIZE = 16  # dimensions in a block; larger ones mean fewer copies of each row and fewer chance meetings
 GRID_SIZE = 2  # of them, those that span the grid of the range join
 TILE = 1024  # rows compared at once
 SLACK = 1e-9  # for rounding, on squared distances
