@@ -26,7 +26,7 @@ FACT, CUSTOMER_SUMS = "fact_order_items", "customer_churn_aggregates"
 KEPT_TABLES = (*STAGING_TABLES, FACT, "dim_customers", "monthly_kpis", CUSTOMER_SUMS)
 
 
-def _month() -> Column:
+def fact_month() -> Column:
     """Part of the fact that a row belongs to."""
     return F.coalesce(F.date_format("order_month", "yyyy-MM"), F.lit("none"))
 
@@ -87,10 +87,10 @@ class IncrementalWarehouse:
         rebuilt = self.wh.write_table(fact_from_staging(stg | touched), "work", "rebuilt_fact")
         replaced = self.wh.write_table(_only(self.read(FACT), orders), "work", "replaced_fact")
         both = rebuilt.unionByName(replaced)
-        months = [row[0] for row in both.select(_month()).distinct().collect()]
+        months = [row[0] for row in both.select(fact_month()).distinct().collect()]
         customers = both.select("customer_id").distinct()
         kept = _only(self.read(FACT, months), orders, "left_anti")
-        self.wh.write_parts(kept.unionByName(rebuilt), "analytics", FACT, _month(), months)
+        self.wh.write_parts(kept.unionByName(rebuilt), "analytics", FACT, fact_month(), months)
 
         run_together([
             lambda: self._renew("monthly_kpis", monthly_kpis(self.read(FACT, months)), both.select("order_month").distinct()),

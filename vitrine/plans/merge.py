@@ -5,27 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.marts import FACT_COLUMNS, fact_order_items
+from vitrine.operators.marts import fact_from_staging
+from vitrine.plans.incremental import FACT, fact_month
+from vitrine.sources.store import Warehouse
 
 
-def merge_late_orders(fact: DataFrame, late_orders: DataFrame, staging: dict[str, DataFrame]) -> DataFrame:
-    """Replace the fact rows of every order id among ``late_orders`` with rows rebuilt
+def _months(*rows: DataFrame) -> list[str]:
+    """Purchase months that occur in facts; a few hundred at most."""
+    return sorted({row[0] for fact in rows for row in fact.select(fact_month()).distinct().collect()})
+
+
+def store_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Store a fact table with one part per purchase month, in place of an earlier one."""
+    built = wh.write_table(fact, "work", "built_fact")
+    months = _months(built, wh.read_parts("analytics", FACT, built.schema))
+    wh.write_parts(built, "analytics", FACT, fact_month(), months)
+    return wh.read_parts("analytics", FACT, built.schema)
+
+
+def merge_late_orders(wh: Warehouse, late_orders: DataFrame, staging: dict[str, DataFrame]) -> DataFrame:
+    """Replace the stored fact rows of every order id among ``late_orders`` with rows rebuilt
     from ``staging`` (whose ``stg_orders`` already holds early and late orders).
 
-    Only items of the affected orders are joined again; untouched rows pass through
-    an anti join on ``order_id``. Items whose order was missing before gain their order
-    columns. Merging the same late rows again gives the same table.
+    Only rows of the affected orders are joined again, and only the months that hold or held
+    one of them are rewritten. Items whose order was missing before gain their order columns and
+    move to its month. Merging the same late rows again gives the same table.
     """
     affected = late_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    kept = fact.join(affected, "order_id", "left_anti")
-    items = staging["stg_order_items"].join(affected, "order_id", "left_semi")
-    rebuilt = fact_order_items(
-        items,
-        staging["stg_orders"],
-        staging["stg_order_payments"],
-        staging["stg_products"],
-        staging["stg_order_reviews"],
-        staging["stg_sellers"],
-        staging["stg_customers"],
-    )
-    return kept.select(*FACT_COLUMNS).unionByName(rebuilt.select(*FACT_COLUMNS))
+    by_order = ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")
+    touched = {name: staging[name].join(affected, "order_id", "left_semi") for name in by_order}
+    rebuilt = wh.write_table(fact_from_staging(staging | touched), "work", "rebuilt_fact")
+    replaced = wh.read_parts("analytics", FACT, rebuilt.schema).join(affected, "order_id", "left_semi")
+    months = _months(rebuilt, replaced)
+    kept = wh.read_parts("analytics", FACT, rebuilt.schema, months).join(affected, "order_id", "left_anti")
+    wh.write_parts(kept.unionByName(rebuilt), "analytics", FACT, fact_month(), months)
+    return wh.read_parts("analytics", FACT, rebuilt.schema)
