@@ -34,6 +34,7 @@ def test_batches_give_the_tables_of_one_build(spark, data_root, folder):
     half = {name: F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 0 for name, rows in raw.items()}
     translation = {"category_translation": raw["category_translation"]}
     kept.take("a", {name: rows.where(half[name]) for name, rows in raw.items()} | translation)
+    assert not kept.wh.exists("work", "touched_orders"), "the first batch needs no search for touched rows"
     before = kept.counts()
     for _ in range(2):
         kept.take("b", {name: rows.where(~half[name]) for name, rows in raw.items()} | translation)
@@ -51,3 +52,5 @@ def test_only_touched_months_are_rewritten(spark):
     assert sorted(r.id for r in wh.read_parts("x", "t", rows.schema).collect()) == [0, 3, 5]
     assert [r.id for r in wh.read_parts("x", "t", rows.schema, ["2"]).collect()] == [5]
     assert wh.read_parts("x", "none", rows.schema).count() == 0
+    wh.write_parts(rows.where("id = 3"), "x", "t", F.col("month"))
+    assert [r.id for r in wh.read_parts("x", "t", rows.schema).collect()] == [3]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.churn import churn_input, customer_aggregates
-from vitrine.operators.marts import dim_customers, fact_from_staging, monthly_kpis
+from vitrine.operators.marts import dim_customers, dim_from_staging, fact_from_staging, monthly_kpis
+from vitrine.operators.matching import matching
 from vitrine.operators.staging import STAGING_TABLES, build_staging
 from vitrine.plans.common import run_together
 from vitrine.plans.stored_fact import analyze_fact
@@ -31,12 +32,6 @@ def fact_month() -> Column:
     return F.coalesce(F.date_format("order_month", "yyyy-MM"), F.lit("none"))
 
 
-def _only(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows whose value of the single column of ``keys`` is among them (or isn't, with left_anti); NULL equals NULL."""
-    name = keys.columns[0]
-    return rows.join(keys.withColumnRenamed(name, "wanted"), F.col(name).eqNullSafe(F.col("wanted")), how)
-
-
 def _union(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -73,40 +68,59 @@ class IncrementalWarehouse:
         run_together([lambda name=name, rows=rows: self.wh.write_parts(rows, "staging", name, F.lit(batch), [batch])
                       for name, rows in build_staging(given).items()])
         stg = {name: self.read(name) for name in STAGING_TABLES}
+        if not self.wh.parts("analytics", FACT):
+            self._build(stg)
+            return
         # Rows that an earlier try of this batch brought count as touched, too.
         new = {name: before[name].unionByName(self.read(name, [batch])) for name in STAGING_TABLES}
 
         items = stg["stg_order_items"]
         orders = self.wh.write_table(_union(
             *[new[f"stg_{name}"].select("order_id") for name in ("orders", "order_items", "order_payments", "order_reviews")],
-            _only(stg["stg_orders"], new["stg_customers"].select("customer_id")).select("order_id"),
-            _only(items, new["stg_products"].select("product_id")).select("order_id"),
-            _only(items, new["stg_sellers"].select("seller_id")).select("order_id"),
+            matching(stg["stg_orders"], new["stg_customers"].select("customer_id")).select("order_id"),
+            matching(items, new["stg_products"].select("product_id")).select("order_id"),
+            matching(items, new["stg_sellers"].select("seller_id")).select("order_id"),
         ).distinct(), "work", "touched_orders")
-        touched = {name: _only(stg[name], orders) for name in ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")}
+        touched = {name: matching(stg[name], orders) for name in ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")}
         rebuilt = self.wh.write_table(fact_from_staging(stg | touched), "work", "rebuilt_fact")
-        replaced = self.wh.write_table(_only(self.read(FACT), orders), "work", "replaced_fact")
-        both = rebuilt.unionByName(replaced)
+        replaced = matching(self.read(FACT).select("order_id", "customer_id", "order_month"), orders)
+        both = self.wh.write_table(_union(*[rows.select("customer_id", "order_month") for rows in (rebuilt, replaced)]).distinct(),
+                                   "work", "touched_customers")
         months = [row[0] for row in both.select(fact_month()).distinct().collect()]
         customers = both.select("customer_id").distinct()
-        kept = _only(self.read(FACT, months), orders, "left_anti")
+        kept = matching(self.read(FACT, months), orders, "left_anti")
         self.wh.write_parts(kept.unionByName(rebuilt), "analytics", FACT, fact_month(), months)
 
         run_together([
             lambda: self._renew("monthly_kpis", monthly_kpis(self.read(FACT, months)), both.select("order_month").distinct()),
-            lambda: self._renew(CUSTOMER_SUMS, customer_aggregates(churn_input(_only(self.read(FACT), customers))), customers),
+            lambda: self._renew(CUSTOMER_SUMS, customer_aggregates(churn_input(matching(self.read(FACT), customers))), customers),
             lambda: self._renew_persons(stg, new, touched["stg_orders"]),
         ])
 
+    def _build(self, stg: dict[str, DataFrame]) -> None:
+        """The tables that follow from staging, from all of its rows: nothing stored can be kept."""
+        self.wh.write_parts(fact_from_staging(stg), "analytics", FACT, fact_month())
+        fact = self.read(FACT)
+        run_together([
+            lambda: self.wh.write(monthly_kpis(fact), "analytics", "monthly_kpis"),
+            lambda: self.wh.write(customer_aggregates(churn_input(fact)), "analytics", CUSTOMER_SUMS),
+            lambda: self.wh.write(dim_from_staging(stg), "analytics", "dim_customers"),
+        ])
+
     def _renew(self, name: str, renewed: DataFrame, keys: DataFrame) -> None:
-        self.wh.write(_only(self.read(name), keys, "left_anti").unionByName(renewed), "analytics", name)
+        self.wh.write(matching(self.read(name), keys, "left_anti").unionByName(renewed), "analytics", name)
 
     def _renew_persons(self, stg: dict[str, DataFrame], new: dict[str, DataFrame], orders: DataFrame) -> None:
-        customers = orders.select("customer_id").unionByName(new["stg_customers"].select("customer_id")).distinct()
-        persons = _only(stg["stg_customers"], customers).select("customer_unique_id")
-        persons = persons.unionByName(new["stg_customers"].select("customer_unique_id")).distinct()
-        own = _only(stg["stg_customers"], persons)
-        self._renew("dim_customers", dim_customers(own, stg["stg_orders"], stg["stg_order_payments"]), persons)
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            return self.wh.write_table(rows, "work", name)
+
+        customers = stored(orders.select("customer_id").unionByName(new["stg_customers"].select("customer_id")).distinct(), "touched_accounts")
+        persons = matching(stg["stg_customers"], customers).select("customer_unique_id")
+        persons = stored(persons.unionByName(new["stg_customers"].select("customer_unique_id")).distinct(), "touched_persons")
+        own = stored(matching(stg["stg_customers"], persons), "accounts_of_touched_persons")
+        placed = stored(matching(stg["stg_orders"], own.select("customer_id")), "orders_of_touched_persons")
+        paid = matching(stg["stg_order_payments"], placed.select("order_id"))
+        self._renew("dim_customers", dim_customers(own, placed, paid), persons)
 
     def analyze(self) -> DataFrame:
         """Store and return all analyses of the fact as it stands."""
