@@ -24,6 +24,7 @@ def test_only_months_of_late_orders_are_rewritten(spark, data_root):
     late, wh = orders.where(is_late), Warehouse(spark, tempfile.mkdtemp(prefix="vitrine-wh-"))
     expected = rows_of(fact_from_staging(staging))
     first = store_fact(wh, fact_from_staging(staging | {"stg_orders": orders.where(~is_late)}))
+    assert not wh.exists("work", "built_fact"), "the fact is written once"
     assert first.where("order_month = '2018-03-01'").isEmpty() and not late.isEmpty()
     for _ in range(2):
         assert rows_of(merge_late_orders(wh, late, staging)) == expected

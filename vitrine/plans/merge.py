@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.marts import fact_from_staging
+from vitrine.operators.matching import matching
 from vitrine.plans.incremental import FACT, fact_month
 from vitrine.sources.store import Warehouse
 
@@ -17,10 +18,8 @@ def _months(*rows: DataFrame) -> list[str]:
 
 def store_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Store a fact table with one part per purchase month, in place of an earlier one."""
-    built = wh.write_table(fact, "work", "built_fact")
-    months = _months(built, wh.read_parts("analytics", FACT, built.schema))
-    wh.write_parts(built, "analytics", FACT, fact_month(), months)
-    return wh.read_parts("analytics", FACT, built.schema)
+    wh.write_parts(fact, "analytics", FACT, fact_month())
+    return wh.read_parts("analytics", FACT, fact.schema)
 
 
 def merge_late_orders(wh: Warehouse, late_orders: DataFrame, staging: dict[str, DataFrame]) -> DataFrame:
@@ -32,11 +31,12 @@ def merge_late_orders(wh: Warehouse, late_orders: DataFrame, staging: dict[str,
     move to its month. Merging the same late rows again gives the same table.
     """
     affected = late_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    affected = wh.write_table(affected, "work", "late_orders")
     by_order = ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")
-    touched = {name: staging[name].join(affected, "order_id", "left_semi") for name in by_order}
+    touched = {name: matching(staging[name], affected) for name in by_order}
     rebuilt = wh.write_table(fact_from_staging(staging | touched), "work", "rebuilt_fact")
-    replaced = wh.read_parts("analytics", FACT, rebuilt.schema).join(affected, "order_id", "left_semi")
+    replaced = matching(wh.read_parts("analytics", FACT, rebuilt.schema).select("order_id", "order_month"), affected)
     months = _months(rebuilt, replaced)
-    kept = wh.read_parts("analytics", FACT, rebuilt.schema, months).join(affected, "order_id", "left_anti")
+    kept = matching(wh.read_parts("analytics", FACT, rebuilt.schema, months), affected, "left_anti")
     wh.write_parts(kept.unionByName(rebuilt), "analytics", FACT, fact_month(), months)
     return wh.read_parts("analytics", FACT, rebuilt.schema)
