@@ -7,10 +7,12 @@ from vitrine.functions import (
     elapsed_days,
     is_valid_timestamp_text,
     month_index,
+    packed_key,
     parse_timestamp,
     round_half_away,
     round_half_even,
     title_case,
+    unpacked_key,
 )
 
 
@@ -49,3 +51,13 @@ def test_rounding_modes(spark):
     even = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     assert away == [2.68, 0.13, 1.02]
     assert even[1] == 0.12
+
+
+def test_packed_keys_are_short_and_give_any_text_back(spark):
+    digits = "00ff10a2b3c4d5e6f708192a3b4c5d6e"
+    keys = [digits, digits.upper(), digits[:-1], digits + "\n", digits + "00", "sixteen letters!", "x" * 33, "ação", "", " " * 17, None]
+    packed = packed_key(F.col("k"))
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").select("k", packed.alias("p"), unpacked_key(packed).alias("back")).collect()
+    assert [r.back for r in rows] == keys
+    assert [len(r.p) == 16 for r in rows if r.p is not None] == [True] + [False] * 9
+    assert len({r.p and bytes(r.p) for r in rows}) == len(keys)

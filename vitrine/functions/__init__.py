@@ -1,6 +1,6 @@
 """Column expressions shared by the table operators."""
 
-from vitrine.functions.text import null_tokens_to_null, title_case, upper_case
+from vitrine.functions.text import null_tokens_to_null, packed_key, title_case, unpacked_key, upper_case
 from vitrine.functions.timeparse import (
     is_valid_timestamp_text,
     calendar_days,
@@ -23,7 +23,9 @@ from vitrine.functions.numeric import (
 
 __all__ = [
     "null_tokens_to_null",
+    "packed_key",
     "title_case",
+    "unpacked_key",
     "upper_case",
     "is_valid_timestamp_text",
     "calendar_days",
