@@ -58,6 +58,11 @@ def test_forest_finds_the_informative_feature(spark):
     assert np.allclose(again.featureImportances.toArray(), model.featureImportances.toArray())
 
 
+def test_large_forest_inputs_have_large_partitions():
+    assert [mo.forest_partitions(n) for n in (0, 19_999, 20_000, 200_000)] == [1, 1, 2, 11]
+    assert mo.forest_partitions(20_000_000) == 112
+
+
 def test_stored_model_scores_after_observed_metrics(spark, tmp_path):
     from pyspark.sql import Observation
     from pyspark.sql import functions as F

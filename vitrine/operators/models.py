@@ -65,9 +65,14 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel, c
     return spark.createDataFrame(rows, schema)
 
 
-# Rows in a partition of the forest's input. The samples of the trees depend on the layout, so
-# it follows from the rows alone and not from a session setting.
-ROWS_PER_PARTITION = 20_000
+def forest_partitions(rows: int) -> int:
+    """Partitions of the forest's input. The samples of the trees depend on the layout, so it
+    follows from the rows alone and not from a session setting.
+
+    At each level every partition sends statistics of nearly every node, however few its rows.
+    So partitions are small only until there are a dozen, and then mostly grow with the input.
+    """
+    return min(1 + rows // 20_000, 12 + rows // 200_000)
 
 
 def deterministic_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -106,7 +111,7 @@ def fit_forest(
         maxMemoryInMB=512,
     )
     if partitions is None:
-        partitions = 1 + train.count() // ROWS_PER_PARTITION
+        partitions = forest_partitions(train.count())
     laid_out = deterministic_layout(train.withColumn(label, F.col(label).cast("double")), key, partitions)
     return rf.fit(assemble(laid_out, columns))
 
