@@ -40,6 +40,16 @@ def test_merged_transforms_find_all_repeated_strings(shard_size):
         assert [s.tolist() for s in repeated_starts(texts, copies, length, step, shard_size)] == expected
 
 
+def test_only_stretches_that_may_hold_single_strings_are_merged(prose, monkeypatch):
+    passage = prose(90, 500).encode()[:450]
+    texts = [b"a" + passage, passage + b"b", prose(90, 501).encode()[:420], passage[20:430]]
+    merged = []
+    monkeypatch.setattr(repeated_passages, "repeated_starts", lambda *args: merged.extend(args[0]) or repeated_starts(*args))
+    spans = repeated_passages.stretch_spans(texts, np.array([1, 1, 2, 3]), np.array([7, 7, 8, 7]), 400)
+    assert spans == [[{"start": 1, "end": 451}], [{"start": 0, "end": 450}], [{"start": 0, "end": 420}], [{"start": 0, "end": 410}]]
+    assert merged == [texts[0], texts[1], texts[3]]
+
+
 @pytest.fixture(scope="module")
 def texts(prose):
     passages = [prose(90, 500 + i) for i in range(4)]
