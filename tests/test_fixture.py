@@ -112,6 +112,15 @@ def test_retention_offset_zero_is_100(fact, staged):
     assert all(r["retention_pct"] <= 100.0 for r in retention)
 
 
+def test_churn_aggregates_count_categories_without_multiplying_rows(fact, capsys):
+    rows = ch.churn_input(fact)
+    aggregates = ch.customer_aggregates(rows)
+    expected = rows.groupBy("customer_id").agg(F.count_distinct("product_category").alias("n"))
+    assert {r.customer_id: r.unique_categories for r in aggregates.collect()} == {r.customer_id: r.n for r in expected.collect()}
+    aggregates.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_churn_boundary(fact):
     labelled = ch.churn_labels(ch.churn_features(ch.customer_aggregates(ch.churn_input(fact))))
     rows = {r["customer_id"]: r for r in labelled.collect()}

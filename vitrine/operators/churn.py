@@ -52,7 +52,11 @@ def churn_input(fact: DataFrame, customers: DataFrame | None = None, key: str =
 
 
 def customer_aggregates(rows: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Per key: means, totals, distinct counts and first/last purchase over its rows."""
+    """Per key: means, totals, distinct counts and first/last purchase over its rows.
+
+    Categories are few, so a key's are kept as a set. With orders alone as a distinct count, rows
+    are summed up by order before they are shuffled; a second one would triple them instead.
+    """
     return rows.groupBy(key).agg(
         F.avg("review_score").alias("avg_review_score"),
         F.avg("actual_delivery_days").alias("avg_delivery_days"),
@@ -61,7 +65,7 @@ def customer_aggregates(rows: DataFrame, key: str = "customer_id") -> DataFrame:
         money_mean(F.col("item_price")).alias("avg_order_value"),
         F.count_if(F.col("is_late_delivery")).cast("long").alias("late_deliveries"),
         F.max("payment_installments").cast("long").alias("max_installments"),
-        F.count_distinct("product_category").cast("long").alias("unique_categories"),
+        F.size(F.collect_set("product_category")).cast("long").alias("unique_categories"),
         F.min("order_purchased_at").alias("first_order_date"),
         F.max("order_purchased_at").alias("last_order_date"),
     )

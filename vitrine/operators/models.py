@@ -96,6 +96,7 @@ def fit_forest(
     Each row's node ids are kept between levels (and checkpointed to the session's
     checkpoint folder) instead of being recomputed by walking every tree, and each
     pass over the rows gathers statistics for more nodes; neither changes the trees.
+    The rows are laid out once and kept while the forest is fitted, which reads them several times.
     """
     rf = RandomForestClassifier(
         featuresCol="features",
@@ -113,7 +114,11 @@ def fit_forest(
     if partitions is None:
         partitions = forest_partitions(train.count())
     laid_out = deterministic_layout(train.withColumn(label, F.col(label).cast("double")), key, partitions)
-    return rf.fit(assemble(laid_out, columns))
+    rows = assemble(laid_out, columns).select("features", label).persist()
+    try:
+        return rf.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def forest_trees(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
